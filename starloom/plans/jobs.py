@@ -75,6 +75,20 @@ class SteppingClock:
             self._next = when
 
 
+class ManualClock:
+    """A clock that returns whatever time it was last set to (for replays
+    that stamp each ingest batch with its recorded arrival time)."""
+
+    def __init__(self, start: datetime):
+        self._now = start
+
+    def set(self, when: datetime) -> None:
+        self._now = when
+
+    def __call__(self) -> datetime:
+        return self._now
+
+
 @dataclass
 class RunResult:
     """One logged step."""
@@ -158,12 +172,12 @@ def load_staging(
     before deduplication and ``rows_rejected`` the invalid ones."""
 
     def body(rid: str, start: datetime):
-        committed = wh.committed_runs()
+        own = wh.committed_runs((spec.layer_name,))
         if full_rescan:
             new = raw
             batches = raw.select(F.lit(spec.name).alias("entity"), "load_timestamp").distinct()
         else:
-            batches = unconsumed_batches(wh, spec, raw, committed)
+            batches = unconsumed_batches(wh, spec, raw, own)
             new = raw.join(F.broadcast(batches.select("load_timestamp")), "load_timestamp", "left_semi")
 
         flagged = validate(new.select(*spec.raw_schema.fieldNames()), spec)
@@ -181,7 +195,7 @@ def load_staging(
         metrics = counts.get
 
         candidates = latest_versions(conform(flagged.filter(F.col(VALID_FLAG)), spec), spec)
-        history = wh.read_runs(spec.staging_table, spec.staged_schema, committed)
+        history = wh.read_runs(spec.staging_table, spec.staged_schema, own)
         wh.write_run(rows_to_stage(candidates, history, spec), spec.staging_table, rid)
         wh.write_run(batches, BATCHES_TABLE, rid)
         return int(metrics.get("valid", 0)), int(metrics.get("rejected", 0))
@@ -189,10 +203,10 @@ def load_staging(
     return _logged(wh, spec.layer_name, clock, run_id, body)
 
 
-def load_dimension(wh: Warehouse, spec: EntitySpec, committed: list[str], run_id: str, now) -> DataFrame:
+def load_dimension(wh: Warehouse, spec: EntitySpec, run_id: str, now) -> DataFrame:
     """Upsert one dimension from the newest staged version of every id and
     commit the new snapshot; returns the written snapshot."""
-    staged = wh.read_runs(spec.staging_table, spec.staged_schema, committed)
+    staged = wh.read_committed(spec.staging_table, spec.staged_schema)
     source = latest_versions(staged, spec)
     merged = scd1_merge(wh.dimension(spec), source, spec, ts_literal(now))
     return wh.write_dimension(merged, spec, run_id)
@@ -210,13 +224,12 @@ def load_core(
     runs between the two phases (a hook for failure drills)."""
 
     def body(rid: str, start: datetime):
-        committed = wh.committed_runs()
-        dim_c = load_dimension(wh, CUSTOMERS, committed, rid, start)
-        dim_p = load_dimension(wh, PRODUCTS, committed, rid, start)
+        dim_c = load_dimension(wh, CUSTOMERS, rid, start)
+        dim_p = load_dimension(wh, PRODUCTS, rid, start)
         if after_dimensions is not None:
             after_dimensions()
-        staged_orders = wh.read_runs(ORDERS.staging_table, ORDERS.staged_schema, committed)
-        facts = wh.read_runs(FACT_TABLE, FACT_SCHEMA, committed)
+        staged_orders = wh.read_committed(ORDERS.staging_table, ORDERS.staged_schema)
+        facts = wh.read_committed(FACT_TABLE, FACT_SCHEMA)
         counts = Observation()
         new_facts = fact_rows(staged_orders, facts, dim_c, dim_p, ts_literal(start)).observe(
             counts, F.count(F.lit(1)).alias("inserted")

@@ -7,9 +7,9 @@ warehouse keeps three simple conventions:
   batches) are written one directory per run: ``<table>/run_id=<id>/``.  A
   retried step writes under its own new run id, and a run's rows become
   visible only once its log row says ``SUCCESS``.  Readers list the committed
-  run ids from the log (one row per load step, so the list is bounded by the
-  number of steps, not by data) and filter the ``run_id`` partition column,
-  which Spark prunes at file-listing time.
+  run ids of the writing layer from the log (one row per load step, so the
+  list is bounded by the number of steps, not by data) and read exactly
+  those runs' folders.
 * **Dimensions** are written as whole snapshots ``<table>/run_id=<id>/``; a
   one-row entry in ``dimension_versions`` written after the snapshot is the
   commit point, and readers take the highest committed version.  A snapshot
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starloom.specs import LOG_SCHEMA, EntitySpec, dimension_schema
+from starloom.specs import CORE_LAYER, ENTITIES, LOG_SCHEMA, EntitySpec, dimension_schema
 
 LOG_TABLE = "pipeline_log"
 REJECTS_TABLE = "rejected_records"
@@ -49,6 +49,21 @@ _VERSION_SCHEMA = StructType(
 )
 
 
+STAGING_LAYERS = tuple(e.layer_name for e in ENTITIES)
+
+
+def writers_of(table: str) -> tuple[str, ...]:
+    """The layers whose steps append to ``table``."""
+    for e in ENTITIES:
+        if table == e.staging_table:
+            return (e.layer_name,)
+    if table in (REJECTS_TABLE, BATCHES_TABLE):
+        return STAGING_LAYERS
+    if table == FACT_TABLE:
+        return (CORE_LAYER,)
+    raise ValueError(f"unknown append table {table}")
+
+
 def new_run_id() -> str:
     return str(uuid.uuid4())
 
@@ -89,7 +104,17 @@ class Warehouse:
         """A new, empty warehouse in its own folder under ``root`` (default:
         the session's shared scratch folder)."""
         base = root or scratch_root(spark)
-        return cls(spark, f"{base}/warehouse-{uuid.uuid4().hex}")
+        wh = cls(spark, f"{base}/warehouse-{uuid.uuid4().hex}")
+        wh.initialize()
+        return wh
+
+    def initialize(self) -> None:
+        """Create the log and the dimension-version ledger, empty, so that
+        readers of a new warehouse find both tables."""
+        self._empty(LOG_SCHEMA).write.mode("append").parquet(f"{self.path(LOG_TABLE)}/run_id=init")
+        self._empty(_VERSION_SCHEMA).write.mode("append").parquet(
+            f"{self.path(VERSIONS_TABLE)}/run_id=init"
+        )
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -112,16 +137,15 @@ class Warehouse:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
 
     def read_runs(self, table: str, schema: StructType, run_ids: list[str]) -> DataFrame:
-        """Rows of ``table`` written by the given runs, without ``run_id``."""
+        """Rows of ``table`` written by the given (committed) runs.  Only
+        those runs' folders are listed and read."""
         if not run_ids:
             return self._empty(schema)
-        df = self._read_dir(table, schema)
-        if df is None:
-            return self._empty(schema)
-        return df.filter(F.col("run_id").isin(run_ids)).select(*schema.fieldNames())
+        paths = [f"{self.path(table)}/run_id={r}" for r in run_ids]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_committed(self, table: str, schema: StructType) -> DataFrame:
-        return self.read_runs(table, schema, self.committed_runs())
+        return self.read_runs(table, schema, self.committed_runs(writers_of(table)))
 
     # ---- log -------------------------------------------------------------
     def append_log(self, rows: list[tuple]) -> None:
@@ -132,10 +156,13 @@ class Warehouse:
         df = self._read_dir(LOG_TABLE, LOG_SCHEMA)
         return self._empty(LOG_SCHEMA) if df is None else df.select(*LOG_SCHEMA.fieldNames())
 
-    def committed_runs(self) -> list[str]:
-        """Run ids of successful steps (bounded by the number of steps)."""
-        rows = self.log().filter(F.col("status") == "SUCCESS").select("run_id").collect()
-        return [r.run_id for r in rows]
+    def committed_runs(self, layers: tuple[str, ...] | None = None) -> list[str]:
+        """Run ids of successful steps, optionally of some layers only.  The
+        list is bounded by the number of steps, not by data."""
+        ok = self.log().filter(F.col("status") == "SUCCESS")
+        if layers is not None:
+            ok = ok.filter(F.col("layer_name").isin(list(layers)))
+        return [r.run_id for r in ok.select("run_id").collect()]
 
     # ---- dimensions -------------------------------------------------------
     def _versions(self) -> DataFrame:
