@@ -42,9 +42,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (tabs included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII white space (tabs included)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def trim_spaces(c: Column | str) -> Column:

@@ -36,8 +36,10 @@ def conform(valid: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def clean(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed rows of every valid raw row, repeats included."""
-    return conform(valid_rows(raw, spec), spec)
+    """Typed rows of every valid raw row, repeats included.  Fields are
+    parsed once: the rows are typed first and the rule is checked on the
+    typed values, which accept exactly the rows the raw rule accepts."""
+    return conform(raw, spec).filter(spec.typed_is_valid())
 
 
 def raw_object(spec: EntitySpec) -> Column:

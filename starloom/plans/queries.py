@@ -34,7 +34,15 @@ PREVIEW_ROWS = 10
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A landed table.  When the files give fewer scan tasks than the
+    cluster has cores (one small file with one row group), the rows are
+    spread round-robin first, so the per-row parsing runs on every core; a
+    large table already splits into many tasks and is read as it is."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

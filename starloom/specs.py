@@ -54,6 +54,7 @@ class EntitySpec:
     key: str
     rule: Callable[[], Column]
     typed: Callable[[], list[Column]]
+    typed_rule: Callable[[], Column]
     attributes: tuple[str, ...]
     track_changes: bool
     dimension: DimensionSpec | None = None
@@ -63,6 +64,11 @@ class EntitySpec:
         """The validity predicate; never null (a null input fails a rule)."""
         return F.coalesce(self.rule(), F.lit(False))
 
+    def typed_is_valid(self) -> Column:
+        """The same predicate stated on typed columns (after ``typed``), so a
+        cleaning pass parses every field once."""
+        return F.coalesce(self.typed_rule(), F.lit(False))
+
     def ranking(self) -> list[Column]:
         """Ordering that puts the newest version of a key first: load time,
         then file name, then the typed attributes, all descending with nulls
@@ -101,6 +107,14 @@ def _customer_typed() -> list[Column]:
     ]
 
 
+def _customer_typed_rule() -> Column:
+    return (
+        F.col("customer_id").isNotNull()
+        & (F.col("customer_name") != F.lit(""))
+        & (F.col("region") != F.lit(""))
+    )
+
+
 def _product_rule() -> Column:
     return (
         whole_number("product_id").isNotNull()
@@ -117,6 +131,14 @@ def _product_typed() -> list[Column]:
     ]
 
 
+def _product_typed_rule() -> Column:
+    return (
+        F.col("product_id").isNotNull()
+        & (F.col("product_name") != F.lit(""))
+        & (F.col("category") != F.lit(""))
+    )
+
+
 def _order_rule() -> Column:
     return (
         whole_number("order_id").isNotNull()
@@ -139,6 +161,17 @@ def _order_typed() -> list[Column]:
     ]
 
 
+def _order_typed_rule() -> Column:
+    return (
+        F.col("order_id").isNotNull()
+        & F.col("customer_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("order_date").isNotNull()
+        & (F.col("quantity") > F.lit(0))
+        & (F.col("sales_amount") >= F.lit(0))
+    )
+
+
 CUSTOMERS = EntitySpec(
     name="customers",
     raw_table="customers_raw",
@@ -150,6 +183,7 @@ CUSTOMERS = EntitySpec(
     key="customer_id",
     rule=_customer_rule,
     typed=_customer_typed,
+    typed_rule=_customer_typed_rule,
     attributes=("customer_name", "region"),
     track_changes=True,
     dimension=DimensionSpec("dim_customer", "customer_key", ("customer_name", "region")),
@@ -166,6 +200,7 @@ PRODUCTS = EntitySpec(
     key="product_id",
     rule=_product_rule,
     typed=_product_typed,
+    typed_rule=_product_typed_rule,
     attributes=("product_name", "category"),
     track_changes=True,
     dimension=DimensionSpec("dim_product", "product_key", ("product_name", "category")),
@@ -182,6 +217,7 @@ ORDERS = EntitySpec(
     key="order_id",
     rule=_order_rule,
     typed=_order_typed,
+    typed_rule=_order_typed_rule,
     attributes=("customer_id", "product_id", "order_date", "quantity", "sales_amount"),
     track_changes=False,
 )
