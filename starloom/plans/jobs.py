@@ -11,9 +11,11 @@ results; Spark does all row work.  A job:
    the commit point; on any error it appends a ``FAILED`` row with the
    message and re-raises, so later steps do not run.
 
-The raw rows of one staging load are scanned twice: once to write the
-rejected records (the valid and rejected counts are observed on that same
-pass with ``DataFrame.observe``), once to stage the valid rows.
+The new raw rows of one staging load are parsed once: the typed columns and
+the validity flag are computed in one projection and persisted (memory, then
+disk; recomputed from the files if an executor is lost), the rejected records
+are written from it while ``DataFrame.observe`` counts valid and rejected
+rows on the same pass, and the valid rows are then deduplicated and staged.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from starloom.functions import ts_literal
 from starloom.operators.audit import run_summary
 from starloom.operators.dimensional import fact_rows, scd1_merge
 from starloom.operators.incremental import latest_versions, rows_to_stage
-from starloom.operators.quality import VALID_FLAG, conform, quarantine, validate
+from starloom.operators.quality import VALID_FLAG, flag_and_type, quarantine, typed_part
 from starloom.sources.tables import (
     BATCHES_TABLE,
     FACT_TABLE,
@@ -180,23 +183,25 @@ def load_staging(
             batches = unconsumed_batches(wh, spec, raw, own)
             new = raw.join(F.broadcast(batches.select("load_timestamp")), "load_timestamp", "left_semi")
 
-        flagged = validate(new.select(*spec.raw_schema.fieldNames()), spec)
-        counts = Observation()
-        observed = flagged.observe(
-            counts,
-            F.count_if(F.col(VALID_FLAG)).alias("valid"),
-            F.count_if(~F.col(VALID_FLAG)).alias("rejected"),
-        )
-        wh.write_run(
-            quarantine(observed.filter(~F.col(VALID_FLAG)), spec, ts_literal(start)),
-            REJECTS_TABLE,
-            rid,
-        )
-        metrics = counts.get
-
-        candidates = latest_versions(conform(flagged.filter(F.col(VALID_FLAG)), spec), spec)
-        history = wh.read_runs(spec.staging_table, spec.staged_schema, own)
-        wh.write_run(rows_to_stage(candidates, history, spec), spec.staging_table, rid)
+        flagged = flag_and_type(new, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = Observation()
+            observed = flagged.observe(
+                counts,
+                F.count_if(F.col(VALID_FLAG)).alias("valid"),
+                F.count_if(~F.col(VALID_FLAG)).alias("rejected"),
+            )
+            wh.write_run(
+                quarantine(observed.filter(~F.col(VALID_FLAG)), spec, ts_literal(start)),
+                REJECTS_TABLE,
+                rid,
+            )
+            metrics = counts.get
+            candidates = latest_versions(typed_part(flagged.filter(F.col(VALID_FLAG)), spec), spec)
+            history = wh.read_runs(spec.staging_table, spec.staged_schema, own)
+            wh.write_run(rows_to_stage(candidates, history, spec), spec.staging_table, rid)
+        finally:
+            flagged.unpersist()
         wh.write_run(batches, BATCHES_TABLE, rid)
         return int(metrics.get("valid", 0)), int(metrics.get("rejected", 0))
 

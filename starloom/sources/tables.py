@@ -25,7 +25,7 @@ them.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +98,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _committed: list[tuple[str, str]] | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -151,6 +152,7 @@ class Warehouse:
     def append_log(self, rows: list[tuple]) -> None:
         df = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
         df.write.mode("overwrite").parquet(f"{self.path(LOG_TABLE)}/run_id={rows[0][0]}")
+        self._committed = None
 
     def log(self) -> DataFrame:
         df = self._read_dir(LOG_TABLE, LOG_SCHEMA)
@@ -158,11 +160,13 @@ class Warehouse:
 
     def committed_runs(self, layers: tuple[str, ...] | None = None) -> list[str]:
         """Run ids of successful steps, optionally of some layers only.  The
-        list is bounded by the number of steps, not by data."""
-        ok = self.log().filter(F.col("status") == "SUCCESS")
-        if layers is not None:
-            ok = ok.filter(F.col("layer_name").isin(list(layers)))
-        return [r.run_id for r in ok.select("run_id").collect()]
+        list is bounded by the number of steps, not by data; it is read once
+        and refreshed whenever this warehouse appends a log row (one writer
+        per warehouse)."""
+        if self._committed is None:
+            ok = self.log().filter(F.col("status") == "SUCCESS").select("run_id", "layer_name")
+            self._committed = [(r.run_id, r.layer_name) for r in ok.collect()]
+        return [rid for rid, layer in self._committed if layers is None or layer in layers]
 
     # ---- dimensions -------------------------------------------------------
     def _versions(self) -> DataFrame:
