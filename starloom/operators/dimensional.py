@@ -10,10 +10,12 @@ cumulative size of the buckets before it.  Only the bucket sizes (at most
 broadcast.  Keys start above the highest existing key, so they are unique,
 permanent and never depend on partitioning.
 
-Joins against dimensions are plain equi-joins: Catalyst broadcasts a
-dimension only when its measured size is under the broadcast threshold, and
-adaptive execution splits skewed partitions (one hot customer can hold a
-large share of all orders) when a sort-merge join is chosen.
+Joins of facts or orders against dimensions split hot keys first: one
+customer can hold a large share of all orders, so the keys holding at least
+``HOT_KEY_SHARE`` of the rows are joined against a broadcast of just their
+members, and the remaining rows take the join Catalyst picks (a broadcast
+when the dimension's measured size is under the threshold, otherwise a
+sort-merge join that adaptive execution may split further).
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ from pyspark.sql import functions as F
 from starloom.specs import REPORT_COLUMNS, EntitySpec
 
 BUCKET_HEX_DIGITS = 3
+# A join key holding at least this share of the large side's rows is "hot":
+# its rows are joined against a broadcast of the matching dimension rows
+# instead of being shuffled into one task.  At most 1 / HOT_KEY_SHARE keys
+# can qualify, which bounds both the driver-side list and the broadcast.
+HOT_KEY_SHARE = 0.01
 
 _BUCKET = "_key_bucket"
 _SIZE = "_bucket_size"
@@ -94,12 +101,41 @@ def scd1_merge(dim: DataFrame, source: DataFrame, spec: EntitySpec, now: Column)
     return existing.unionByName(added)
 
 
+def hot_key_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list:
+    """The non-null values of ``key`` holding at least ``min_share`` of the
+    rows of ``df``.  Counting combines map-side, so even a key with a third
+    of all rows costs one partial row per task; at most ``1 / min_share``
+    values come back to the driver."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = per_key.agg(F.sum("_rows")).scalar()
+    hot = per_key.filter(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share)))
+    return [r[0] for r in hot.select(key).collect()]
+
+
+def split_hot_join(
+    big: DataFrame, member: DataFrame, key: str, how: str = "inner", hot: list | None = None
+) -> DataFrame:
+    """Join a large table to a dimension-like table (one row per ``key``)
+    without sending a hot key's rows to a single task: rows of hot keys join
+    a broadcast of just those keys' members (at most ``1 / HOT_KEY_SHARE``
+    rows), all other rows take the ordinary shuffled or broadcast join.
+    Null keys stay on the ordinary side, so outer joins keep them."""
+    hot = hot_key_values(big, key) if hot is None else hot
+    if not hot:
+        return big.join(member, key, how)
+    in_hot = F.col(key).isin(hot)
+    cold = F.coalesce(~in_hot, F.lit(True))
+    hot_rows = big.filter(in_hot).join(F.broadcast(member.filter(in_hot)), key, how)
+    cold_rows = big.filter(cold).join(member.filter(cold), key, how)
+    return hot_rows.unionByName(cold_rows)
+
+
 def resolve_keys(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Orders with both natural ids swapped for (and kept beside) surrogate
-    keys.  Orders with an unknown customer or product drop out."""
-    return orders.join(dim_customer.select("customer_id", "customer_key"), "customer_id").join(
-        dim_product.select("product_id", "product_key"), "product_id"
-    )
+    keys.  Orders with an unknown customer or product drop out.  Hot
+    customers and products are split out of the shuffle."""
+    with_customer = split_hot_join(orders, dim_customer.select("customer_id", "customer_key"), "customer_id")
+    return split_hot_join(with_customer, dim_product.select("product_id", "product_key"), "product_id")
 
 
 def fact_rows(
@@ -132,7 +168,7 @@ def waiting_orders(
     or product is not a dimension member yet; ``missing`` says which."""
     known_c = customer_ids.select("customer_id").withColumn("_has_c", F.lit(True))
     known_p = product_ids.select("product_id").withColumn("_has_p", F.lit(True))
-    joined = pending_orders.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
+    joined = split_hot_join(split_hot_join(pending_orders, known_c, "customer_id", "left"), known_p, "product_id", "left")
     missing = (
         F.when(F.col("_has_c").isNull() & F.col("_has_p").isNull(), F.lit("both"))
         .when(F.col("_has_c").isNull(), F.lit("customer"))
@@ -149,4 +185,5 @@ def sales_report(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     f = fact.select("order_id", "order_date", "quantity", "sales_amount", "customer_key", "product_key")
     c = dim_customer.select("customer_key", "customer_id", "customer_name", "region")
     p = dim_product.select("product_key", "product_id", "product_name", "category")
-    return f.join(c, "customer_key").join(p, "product_key").select(*REPORT_COLUMNS)
+    with_customer = split_hot_join(f, c, "customer_key")
+    return split_hot_join(with_customer, p, "product_key").select(*REPORT_COLUMNS)
