@@ -99,6 +99,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     _committed: list[tuple[str, str]] | None = field(default=None, repr=False, compare=False)
+    _versions_cache: dict | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -174,14 +175,15 @@ class Warehouse:
         return self._empty(_VERSION_SCHEMA) if df is None else df.select("table_name", "version", "snapshot_run_id")
 
     def current_version(self, table: str) -> tuple[int, str | None]:
-        row = (
-            self._versions()
-            .filter(F.col("table_name") == table)
-            .orderBy(F.col("version").desc())
-            .limit(1)
-            .collect()
-        )
-        return (row[0].version, row[0].snapshot_run_id) if row else (0, None)
+        """Highest committed version of a dimension and the run that wrote
+        it; the ledger (one row per snapshot) is read once and refreshed when
+        this warehouse commits a snapshot."""
+        if self._versions_cache is None:
+            latest = self._versions().groupBy("table_name").agg(
+                F.max_by("snapshot_run_id", "version").alias("run_id"), F.max("version").alias("version")
+            )
+            self._versions_cache = {r.table_name: (r.version, r.run_id) for r in latest.collect()}
+        return self._versions_cache.get(table, (0, None))
 
     def dimension(self, spec: EntitySpec) -> DataFrame:
         """The current committed snapshot of an entity's dimension."""
@@ -206,4 +208,5 @@ class Warehouse:
         entry.coalesce(1).write.mode("overwrite").parquet(
             f"{self.path(VERSIONS_TABLE)}/run_id={run_id}_{table}"
         )
+        self._versions_cache = None
         return self.spark.read.schema(dimension_schema(spec)).parquet(target)
