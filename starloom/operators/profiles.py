@@ -154,3 +154,20 @@ def heavy_keys(valid_orders: DataFrame, key: str, min_share: float = 0.01) -> Da
     return per_key.select(key, (F.col("_n") / total).cast("double").alias("share")).filter(
         F.col("share") >= F.lit(min_share)
     )
+
+
+def rule_breakdown(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Rows breaking each validation rule of a feed (a row can break
+    several), beside the rows rejected overall.  One pass over the raw rows;
+    the per-rule counts are unpivoted into one row per rule."""
+    counts = raw.agg(
+        *[F.count_if(broken).alias(name) for name, broken in spec.broken_rules()],
+        F.count_if(~spec.is_valid()).alias("_rejected"),
+    )
+    names = [name for name, _ in spec.broken_rules()]
+    return counts.unpivot("_rejected", names, "rule", "rows").select(
+        F.lit(spec.name).alias("entity"),
+        "rule",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("_rejected").cast("bigint").alias("rejected_rows"),
+    )

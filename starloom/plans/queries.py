@@ -212,6 +212,12 @@ def approx_heavy_customers(spark, tables_dir):
     return profiles.heavy_keys(valid, "customer_id", 0.01)
 
 
+def reject_rule_breakdown(spark, tables_dir):
+    return audit.union_all(
+        [profiles.rule_breakdown(raw_of(spark, tables_dir, e), e) for e in ENTITIES]
+    )
+
+
 def order_date_format_profile(spark, tables_dir):
     return profiles.order_date_formats(raw_of(spark, tables_dir, ORDERS))
 

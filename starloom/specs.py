@@ -57,6 +57,7 @@ class EntitySpec:
     typed_rule: Callable[[], Column]
     attributes: tuple[str, ...]
     track_changes: bool
+    rule_checks: tuple[tuple[str, Callable[[], Column]], ...] = ()
     dimension: DimensionSpec | None = None
     raw_extra: tuple[str, ...] = field(default=("file_name", "load_timestamp"))
 
@@ -69,6 +70,11 @@ class EntitySpec:
         cleaning pass parses every field once."""
         return F.coalesce(self.typed_rule(), F.lit(False))
 
+    def broken_rules(self) -> list[tuple[str, Column]]:
+        """Each rule of the feed as (name, predicate true when the rule is
+        broken); a row is valid exactly when it breaks none of them."""
+        return [(name, ~F.coalesce(check(), F.lit(False))) for name, check in self.rule_checks]
+
     def ranking(self) -> list[Column]:
         """Ordering that puts the newest version of a key first: load time,
         then file name, then the typed attributes, all descending with nulls
@@ -186,6 +192,11 @@ CUSTOMERS = EntitySpec(
     typed_rule=_customer_typed_rule,
     attributes=("customer_name", "region"),
     track_changes=True,
+    rule_checks=(
+        ("customer_id_not_numeric", lambda: whole_number("customer_id").isNotNull()),
+        ("customer_name_blank", lambda: non_blank("customer_name")),
+        ("region_blank", lambda: non_blank("region")),
+    ),
     dimension=DimensionSpec("dim_customer", "customer_key", ("customer_name", "region")),
 )
 
@@ -203,6 +214,11 @@ PRODUCTS = EntitySpec(
     typed_rule=_product_typed_rule,
     attributes=("product_name", "category"),
     track_changes=True,
+    rule_checks=(
+        ("product_id_not_numeric", lambda: whole_number("product_id").isNotNull()),
+        ("product_name_blank", lambda: non_blank("product_name")),
+        ("category_blank", lambda: non_blank("category")),
+    ),
     dimension=DimensionSpec("dim_product", "product_key", ("product_name", "category")),
 )
 
@@ -220,6 +236,14 @@ ORDERS = EntitySpec(
     typed_rule=_order_typed_rule,
     attributes=("customer_id", "product_id", "order_date", "quantity", "sales_amount"),
     track_changes=False,
+    rule_checks=(
+        ("order_id_not_numeric", lambda: whole_number("order_id").isNotNull()),
+        ("customer_id_not_numeric", lambda: whole_number("customer_id").isNotNull()),
+        ("product_id_not_numeric", lambda: whole_number("product_id").isNotNull()),
+        ("order_date_invalid", lambda: feed_date("order_date").isNotNull()),
+        ("quantity_not_positive", lambda: whole_number("quantity") > F.lit(0)),
+        ("sales_amount_invalid", lambda: money("sales_amount") >= F.lit(0)),
+    ),
 )
 
 ENTITIES: tuple[EntitySpec, ...] = (CUSTOMERS, PRODUCTS, ORDERS)

@@ -107,3 +107,15 @@ def test_valid_and_rejected_are_complements(spark, small_tables):
     counts = flagged.groupBy("is_valid").count().collect()
     assert sum(r["count"] for r in counts) == raw.count()
     assert {r.is_valid for r in counts} <= {True, False}
+
+
+def test_rules_explain_every_reject(spark, small_tables):
+    from functools import reduce
+
+    from starloom.specs import ENTITIES
+
+    for spec in ENTITIES:
+        raw = spark.read.parquet(f"{small_tables}/{spec.raw_table}.parquet")
+        any_broken = reduce(lambda a, b: a | b, [broken for _, broken in spec.broken_rules()])
+        mismatched = raw.filter(any_broken != ~spec.is_valid()).count()
+        assert mismatched == 0, spec.name
