@@ -140,14 +140,18 @@ def resolve_keys(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFr
 
 def fact_rows(
     staged_orders: DataFrame,
-    existing_facts: DataFrame,
+    existing_facts: DataFrame | None,
     dim_customer: DataFrame,
     dim_product: DataFrame,
     loaded_at: Column,
 ) -> DataFrame:
     """Facts to append: staged orders not yet in the fact table whose customer
-    and product are known.  Facts are never updated, so a rerun adds none."""
-    pending = staged_orders.join(existing_facts.select("order_id"), "order_id", "left_anti")
+    and product are known.  Facts are never updated, so a rerun adds none.
+    ``existing_facts`` may be None when the caller already passes only orders
+    that are not facts."""
+    pending = staged_orders
+    if existing_facts is not None:
+        pending = pending.join(existing_facts.select("order_id"), "order_id", "left_anti")
     return resolve_keys(pending, dim_customer, dim_product).select(
         "order_id",
         "customer_id",

@@ -34,7 +34,10 @@ from starloom.operators.dimensional import fact_rows, scd1_merge
 from starloom.operators.incremental import latest_versions, rows_to_stage
 from starloom.operators.quality import VALID_FLAG, flag_and_type, quarantine, typed_part
 from starloom.sources.tables import (
+    BACKLOG_TABLE,
     BATCHES_TABLE,
+    CORE_INPUT_SCHEMA,
+    CORE_INPUTS_TABLE,
     FACT_TABLE,
     REJECTS_TABLE,
     Warehouse,
@@ -217,6 +220,25 @@ def load_dimension(wh: Warehouse, spec: EntitySpec, run_id: str, now) -> DataFra
     return wh.write_dimension(merged, spec, run_id)
 
 
+def pending_orders(wh: Warehouse) -> tuple[list[str], DataFrame]:
+    """The orders a core load must try: those staged by order staging runs
+    that no committed core load consumed yet, plus the backlog of staged
+    orders still waiting for a customer or product that the last committed
+    core load left.  Each core load records the runs it consumed (staging
+    runs and the backlog's core run), so each staged order is read by
+    exactly one of the two and the load never rereads all staged orders or
+    all facts.  The run lists are bounded by the number of runs."""
+    core_runs = wh.committed_runs((CORE_LAYER,))
+    consumed = {
+        r.input_run_id for r in wh.read_runs(CORE_INPUTS_TABLE, CORE_INPUT_SCHEMA, core_runs).collect()
+    }
+    fresh_runs = [r for r in wh.committed_runs((ORDERS.layer_name,)) if r not in consumed]
+    live_backlogs = [r for r in core_runs if r not in consumed]
+    fresh = wh.read_runs(ORDERS.staging_table, ORDERS.staged_schema, fresh_runs)
+    backlog = wh.read_runs(BACKLOG_TABLE, ORDERS.staged_schema, live_backlogs)
+    return fresh_runs + live_backlogs, fresh.unionByName(backlog)
+
+
 def load_core(
     wh: Warehouse,
     clock: Clock = system_clock,
@@ -225,21 +247,24 @@ def load_core(
 ) -> RunResult:
     """Upsert both dimensions from staging, then append every staged order
     not yet a fact whose customer and product are members.  Orders still
-    waiting for a member are retried on the next run.  ``after_dimensions``
-    runs between the two phases (a hook for failure drills)."""
+    waiting for a member are kept in the run's backlog and retried by the
+    next run.  ``after_dimensions`` runs between the two phases (a hook for
+    failure drills)."""
 
     def body(rid: str, start: datetime):
         dim_c = load_dimension(wh, CUSTOMERS, rid, start)
         dim_p = load_dimension(wh, PRODUCTS, rid, start)
         if after_dimensions is not None:
             after_dimensions()
-        staged_orders = wh.read_committed(ORDERS.staging_table, ORDERS.staged_schema)
-        facts = wh.read_committed(FACT_TABLE, FACT_SCHEMA)
+        inputs, candidates = pending_orders(wh)
         counts = Observation()
-        new_facts = fact_rows(staged_orders, facts, dim_c, dim_p, ts_literal(start)).observe(
+        new_facts = fact_rows(candidates, None, dim_c, dim_p, ts_literal(start)).observe(
             counts, F.count(F.lit(1)).alias("inserted")
         )
         wh.write_run(new_facts, FACT_TABLE, rid)
+        written = wh.read_runs(FACT_TABLE, FACT_SCHEMA, [rid]).select("order_id")
+        wh.write_run(candidates.join(written, "order_id", "left_anti"), BACKLOG_TABLE, rid)
+        wh.write_run(wh.spark.createDataFrame([(r,) for r in inputs], CORE_INPUT_SCHEMA), CORE_INPUTS_TABLE, rid)
         return int(counts.get.get("inserted", 0)), 0
 
     return _logged(wh, CORE_LAYER, clock, run_id, body)

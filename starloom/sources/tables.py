@@ -39,6 +39,10 @@ REJECTS_TABLE = "rejected_records"
 FACT_TABLE = "fact_order"
 BATCHES_TABLE = "ingest_batches"
 VERSIONS_TABLE = "dimension_versions"
+BACKLOG_TABLE = "order_backlog"
+CORE_INPUTS_TABLE = "core_inputs"
+
+CORE_INPUT_SCHEMA = StructType([StructField("input_run_id", StringType(), False)])
 
 _VERSION_SCHEMA = StructType(
     [
@@ -59,7 +63,7 @@ def writers_of(table: str) -> tuple[str, ...]:
             return (e.layer_name,)
     if table in (REJECTS_TABLE, BATCHES_TABLE):
         return STAGING_LAYERS
-    if table == FACT_TABLE:
+    if table in (FACT_TABLE, BACKLOG_TABLE, CORE_INPUTS_TABLE):
         return (CORE_LAYER,)
     raise ValueError(f"unknown append table {table}")
 
@@ -98,7 +102,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    _committed: list[tuple[str, str]] | None = field(default=None, repr=False, compare=False)
+    _committed: list[tuple[str, str, object]] | None = field(default=None, repr=False, compare=False)
     _versions_cache: dict | None = field(default=None, repr=False, compare=False)
 
     @classmethod
@@ -164,10 +168,13 @@ class Warehouse:
         list is bounded by the number of steps, not by data; it is read once
         and refreshed whenever this warehouse appends a log row (one writer
         per warehouse)."""
+        return [rid for rid, layer, _ in self._successes() if layers is None or layer in layers]
+
+    def _successes(self) -> list[tuple[str, str, object]]:
         if self._committed is None:
-            ok = self.log().filter(F.col("status") == "SUCCESS").select("run_id", "layer_name")
-            self._committed = [(r.run_id, r.layer_name) for r in ok.collect()]
-        return [rid for rid, layer in self._committed if layers is None or layer in layers]
+            ok = self.log().filter(F.col("status") == "SUCCESS").select("run_id", "layer_name", "end_time")
+            self._committed = [(r.run_id, r.layer_name, r.end_time) for r in ok.collect()]
+        return self._committed
 
     # ---- dimensions -------------------------------------------------------
     def _versions(self) -> DataFrame:
