@@ -4,7 +4,8 @@ Plain Parquet has no transactions, ``MERGE`` or identity columns, so the
 warehouse keeps three simple conventions:
 
 * **Append tables** (staging, rejected records, facts, consumed ingest
-  batches) are written one directory per run: ``<table>/run_id=<id>/``.  A
+  batches, the order backlog and the runs each core load consumed) are
+  written one directory per run: ``<table>/run_id=<id>/``.  A
   retried step writes under its own new run id, and a run's rows become
   visible only once its log row says ``SUCCESS``.  Readers list the committed
   run ids of the writing layer from the log (one row per load step, so the
