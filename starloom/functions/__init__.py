@@ -4,7 +4,6 @@ from starloom.functions.parsing import (
     DEFAULT_DATE_FORMATS,
     MONEY_TYPE,
     WHOLE_NUMBER_TYPE,
-    blank_to_null,
     date_format_class,
     feed_date,
     money,
@@ -19,7 +18,6 @@ __all__ = [
     "DEFAULT_DATE_FORMATS",
     "MONEY_TYPE",
     "WHOLE_NUMBER_TYPE",
-    "blank_to_null",
     "date_format_class",
     "feed_date",
     "money",

@@ -62,11 +62,6 @@ def non_blank(c: Column | str) -> Column:
     return F.coalesce(trim_spaces(c) != F.lit(""), F.lit(False))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Space-trimmed text, or null when that is empty."""
-    return F.nullif(trim_spaces(c), F.lit(""))
-
-
 def _parse_decimal(c: Column | str, type_name: str) -> Column:
     text = strip_white_space(c)
     return F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast(type_name))

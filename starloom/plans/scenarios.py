@@ -17,7 +17,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from starloom.operators.audit import union_all
 from starloom.operators.dimensional import sales_report, waiting_orders
-from starloom.operators.incremental import latest_versions
 from starloom.operators.quality import clean
 from starloom.plans.jobs import (
     PipelineRun,
@@ -29,13 +28,11 @@ from starloom.plans.jobs import (
 )
 from starloom.plans.queries import SPLIT_TIME, raw_tables
 from starloom.sources.tables import (
-    BATCHES_TABLE,
     FACT_TABLE,
     REJECTS_TABLE,
     Warehouse,
 )
 from starloom.specs import (
-    BATCH_SCHEMA,
     CUSTOMERS,
     ENTITIES,
     FACT_SCHEMA,
@@ -347,11 +344,3 @@ def daily_replay_facts(raw: dict[str, DataFrame]) -> DataFrame:
 
 def incremental_daily_runs(spark, tables_dir):
     return daily_replay_facts(raw_tables(spark, tables_dir))
-
-
-def consumed_batches(wh: Warehouse) -> DataFrame:
-    return wh.read_committed(BATCHES_TABLE, BATCH_SCHEMA)
-
-
-def latest_dimension_sources(wh: Warehouse, spec: EntitySpec) -> DataFrame:
-    return latest_versions(staged_of(wh, spec), spec)

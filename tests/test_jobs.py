@@ -3,7 +3,6 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensional import sales_report
 from starloom.plans.jobs import SteppingClock, StepFailed, load_core, load_staging, run_pipeline
 from starloom.plans.scenarios import (
     committed_facts,
