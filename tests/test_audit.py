@@ -6,6 +6,9 @@ from starloom.specs import LOG_SCHEMA
 T = datetime(2024, 6, 15, 6, 0)
 
 
+# Rows in these tests are made up for the test.
+
+
 def _log(spark, rows):
     return spark.createDataFrame(rows, LOG_SCHEMA)
 

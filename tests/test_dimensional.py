@@ -10,6 +10,9 @@ from starloom.specs import CUSTOMERS, dimension_schema
 NOW = datetime(2024, 1, 1, 6)
 
 
+# Rows in these tests are made up for the test.
+
+
 def test_keys_unique_and_independent_of_partitioning(spark):
     results = []
     for parts in (1, 5, 16):

@@ -10,6 +10,9 @@ def _rows(df, key="customer_id"):
     return {int(r[key]): r for r in df.collect()}
 
 
+# Rows in these tests are made up for the test.
+
+
 def test_newest_valid_version_wins(spark):
     raw = spark.createDataFrame(
         [
