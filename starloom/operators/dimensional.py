@@ -130,12 +130,23 @@ def split_hot_join(
     return hot_rows.unionByName(cold_rows)
 
 
-def resolve_keys(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def resolve_keys(
+    orders: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    hot_customers: list | None = None,
+    hot_products: list | None = None,
+) -> DataFrame:
     """Orders with both natural ids swapped for (and kept beside) surrogate
     keys.  Orders with an unknown customer or product drop out.  Hot
-    customers and products are split out of the shuffle."""
-    with_customer = split_hot_join(orders, dim_customer.select("customer_id", "customer_key"), "customer_id")
-    return split_hot_join(with_customer, dim_product.select("product_id", "product_key"), "product_id")
+    customers and products are split out of the shuffle (found from
+    ``orders`` unless given)."""
+    with_customer = split_hot_join(
+        orders, dim_customer.select("customer_id", "customer_key"), "customer_id", hot=hot_customers
+    )
+    return split_hot_join(
+        with_customer, dim_product.select("product_id", "product_key"), "product_id", hot=hot_products
+    )
 
 
 def fact_rows(
@@ -166,13 +177,18 @@ def fact_rows(
 
 
 def waiting_orders(
-    pending_orders: DataFrame, customer_ids: DataFrame, product_ids: DataFrame
+    pending_orders: DataFrame,
+    customer_ids: DataFrame,
+    product_ids: DataFrame,
+    hot_customers: list | None = None,
+    hot_products: list | None = None,
 ) -> DataFrame:
     """Staged orders not yet facts that are held out because their customer
     or product is not a dimension member yet; ``missing`` says which."""
     known_c = customer_ids.select("customer_id").withColumn("_has_c", F.lit(True))
     known_p = product_ids.select("product_id").withColumn("_has_p", F.lit(True))
-    joined = split_hot_join(split_hot_join(pending_orders, known_c, "customer_id", "left"), known_p, "product_id", "left")
+    with_customer = split_hot_join(pending_orders, known_c, "customer_id", "left", hot_customers)
+    joined = split_hot_join(with_customer, known_p, "product_id", "left", hot_products)
     missing = (
         F.when(F.col("_has_c").isNull() & F.col("_has_p").isNull(), F.lit("both"))
         .when(F.col("_has_c").isNull(), F.lit("customer"))

@@ -6,21 +6,31 @@ order whose customer and product are members.  For read-only analysis of
 that state there is no need to write anything: this module composes the
 same operators into one plan and lets Catalyst optimise it end to end
 (column pruning reaches the raw scans, and the report's joins are chosen by
-measured size with adaptive skew handling).
+measured size).  Hot customers and products are split out of those joins;
+they are found from the raw order rows (one parsed column, counted
+map-side), which avoids recomputing the deduplication just to count keys.
+Any list of keys gives the same join result, so an estimate is enough.
 
 Surrogate keys are one-to-one with natural ids, so the report joined on
 natural ids has exactly the rows and columns of the report joined on keys;
-``keyed_star`` adds the keys when a query needs them.
+``dimension`` and ``resolved_orders`` add the keys when a query needs them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensional import assign_keys, resolve_keys, waiting_orders
+from starloom.functions import whole_number
+from starloom.operators.dimensional import (
+    assign_keys,
+    hot_key_values,
+    resolve_keys,
+    split_hot_join,
+    waiting_orders,
+)
 from starloom.operators.incremental import latest_valid
 from starloom.specs import CUSTOMERS, ORDERS, PRODUCTS, REPORT_COLUMNS, EntitySpec
 
@@ -30,6 +40,8 @@ class OneRunStar:
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
+    raw_orders: DataFrame | None = None
+    _hot: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_raw(cls, raw: dict[str, DataFrame]) -> "OneRunStar":
@@ -37,15 +49,26 @@ class OneRunStar:
             customers=latest_valid(raw["customers"], CUSTOMERS),
             products=latest_valid(raw["products"], PRODUCTS),
             orders=latest_valid(raw["orders"], ORDERS),
+            raw_orders=raw["orders"],
         )
 
+    def hot(self, key: str) -> list:
+        """Hot values of an order column, estimated from the raw rows."""
+        if key not in self._hot:
+            source = self.orders if self.raw_orders is None else self.raw_orders.select(whole_number(key).alias(key))
+            self._hot[key] = hot_key_values(source, key)
+        return self._hot[key]
+
     def staged(self, spec: EntitySpec) -> DataFrame:
         return {"customers": self.customers, "products": self.products, "orders": self.orders}[spec.name]
 
     def facts(self) -> DataFrame:
         """Staged orders whose customer and product are both members."""
-        return self.orders.join(self.customers.select("customer_id"), "customer_id", "left_semi").join(
-            self.products.select("product_id"), "product_id", "left_semi"
+        with_customer = split_hot_join(
+            self.orders, self.customers.select("customer_id"), "customer_id", "left_semi", self.hot("customer_id")
+        )
+        return split_hot_join(
+            with_customer, self.products.select("product_id"), "product_id", "left_semi", self.hot("product_id")
         )
 
     def report(self) -> DataFrame:
@@ -53,10 +76,13 @@ class OneRunStar:
         o = self.orders.select("order_id", "order_date", "customer_id", "product_id", "quantity", "sales_amount")
         c = self.customers.select("customer_id", "customer_name", "region")
         p = self.products.select("product_id", "product_name", "category")
-        return o.join(c, "customer_id").join(p, "product_id").select(*REPORT_COLUMNS)
+        with_customer = split_hot_join(o, c, "customer_id", hot=self.hot("customer_id"))
+        return split_hot_join(with_customer, p, "product_id", hot=self.hot("product_id")).select(*REPORT_COLUMNS)
 
     def waiting(self) -> DataFrame:
-        return waiting_orders(self.orders, self.customers, self.products)
+        return waiting_orders(
+            self.orders, self.customers, self.products, self.hot("customer_id"), self.hot("product_id")
+        )
 
     def dimension(self, spec: EntitySpec) -> DataFrame:
         d = spec.dimension
@@ -65,4 +91,10 @@ class OneRunStar:
         return assign_keys(members, spec.key, d.surrogate_key, F.lit(0))
 
     def resolved_orders(self) -> DataFrame:
-        return resolve_keys(self.orders, self.dimension(CUSTOMERS), self.dimension(PRODUCTS))
+        return resolve_keys(
+            self.orders,
+            self.dimension(CUSTOMERS),
+            self.dimension(PRODUCTS),
+            self.hot("customer_id"),
+            self.hot("product_id"),
+        )

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import analytics, audit, profiles
-from starloom.operators.dimensional import waiting_orders
 from starloom.operators.incremental import changed_rows, latest_valid, new_rows
 from starloom.operators.quality import clean, invalid_rows, quarantine, validate
 from starloom.plans.model import OneRunStar
@@ -145,8 +144,7 @@ def resolve_order_keys(spark, tables_dir):
 
 
 def orders_waiting_for_dimension(spark, tables_dir):
-    star = one_run_star(spark, tables_dir)
-    return waiting_orders(star.orders, star.customers, star.products)
+    return one_run_star(spark, tables_dir).waiting()
 
 
 def load_metrics(spark, tables_dir):
