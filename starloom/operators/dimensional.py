@@ -10,12 +10,12 @@ cumulative size of the buckets before it.  Only the bucket sizes (at most
 broadcast.  Keys start above the highest existing key, so they are unique,
 permanent and never depend on partitioning.
 
-Joins of facts or orders against dimensions split hot keys first: one
-customer can hold a large share of all orders, so the keys holding at least
-``HOT_KEY_SHARE`` of the rows are joined against a broadcast of just their
-members, and the remaining rows take the join Catalyst picks (a broadcast
-when the dimension's measured size is under the threshold, otherwise a
-sort-merge join that adaptive execution may split further).
+Joins of facts or orders against dimensions (``dimension_join``) broadcast
+the dimension when its counted size fits under the broadcast threshold.
+Otherwise they split hot keys first: one customer can hold a large share of
+all orders, so the keys holding at least ``HOT_KEY_SHARE`` of the rows are
+joined against a broadcast of just their members, and the remaining rows
+take a shuffled join that adaptive execution may split further.
 """
 
 from __future__ import annotations
@@ -130,6 +130,49 @@ def split_hot_join(
     return hot_rows.unionByName(cold_rows)
 
 
+# Bytes assumed per dimension row when checking whether a dimension may be
+# broadcast (ids, two short texts, a key and a timestamp, with headroom).
+MEMBER_ROW_BYTES = 256
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+_UNITS = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+
+
+def broadcast_byte_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (0 when broadcasting is
+    switched off)."""
+    text = (spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or "").strip().lower()
+    if not text:
+        return DEFAULT_BROADCAST_BYTES
+    digits = text.rstrip("bkmg")
+    unit = text[len(digits):] or "b"
+    try:
+        value = int(digits) * _UNITS.get(unit, 1)
+    except ValueError:
+        return DEFAULT_BROADCAST_BYTES
+    return max(value, 0)
+
+
+def dimension_join(
+    big: DataFrame,
+    member: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot=None,
+) -> DataFrame:
+    """Join a large table to a dimension-like table (one row per ``key``).
+
+    The dimension is broadcast whole only when its counted rows, at
+    ``MEMBER_ROW_BYTES`` each, fit under the session's broadcast threshold;
+    no shuffle of ``big`` happens then, and skew cannot matter.  Otherwise
+    hot keys are split out (:func:`split_hot_join`).  ``hot`` is a list of
+    hot keys or a function returning one, called only when needed.
+    """
+    limit = broadcast_byte_limit(member.sparkSession)
+    if limit > 0 and member.count() * MEMBER_ROW_BYTES <= limit:
+        return big.join(F.broadcast(member), key, how)
+    return split_hot_join(big, member, key, how, hot() if callable(hot) else hot)
+
+
 def resolve_keys(
     orders: DataFrame,
     dim_customer: DataFrame,
@@ -141,10 +184,10 @@ def resolve_keys(
     keys.  Orders with an unknown customer or product drop out.  Hot
     customers and products are split out of the shuffle (found from
     ``orders`` unless given)."""
-    with_customer = split_hot_join(
+    with_customer = dimension_join(
         orders, dim_customer.select("customer_id", "customer_key"), "customer_id", hot=hot_customers
     )
-    return split_hot_join(
+    return dimension_join(
         with_customer, dim_product.select("product_id", "product_key"), "product_id", hot=hot_products
     )
 
@@ -187,8 +230,8 @@ def waiting_orders(
     or product is not a dimension member yet; ``missing`` says which."""
     known_c = customer_ids.select("customer_id").withColumn("_has_c", F.lit(True))
     known_p = product_ids.select("product_id").withColumn("_has_p", F.lit(True))
-    with_customer = split_hot_join(pending_orders, known_c, "customer_id", "left", hot_customers)
-    joined = split_hot_join(with_customer, known_p, "product_id", "left", hot_products)
+    with_customer = dimension_join(pending_orders, known_c, "customer_id", "left", hot_customers)
+    joined = dimension_join(with_customer, known_p, "product_id", "left", hot_products)
     missing = (
         F.when(F.col("_has_c").isNull() & F.col("_has_p").isNull(), F.lit("both"))
         .when(F.col("_has_c").isNull(), F.lit("customer"))
@@ -205,5 +248,5 @@ def sales_report(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     f = fact.select("order_id", "order_date", "quantity", "sales_amount", "customer_key", "product_key")
     c = dim_customer.select("customer_key", "customer_id", "customer_name", "region")
     p = dim_product.select("product_key", "product_id", "product_name", "category")
-    with_customer = split_hot_join(f, c, "customer_key")
-    return split_hot_join(with_customer, p, "product_key").select(*REPORT_COLUMNS)
+    with_customer = dimension_join(f, c, "customer_key")
+    return dimension_join(with_customer, p, "product_key").select(*REPORT_COLUMNS)

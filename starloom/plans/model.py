@@ -6,8 +6,9 @@ order whose customer and product are members.  For read-only analysis of
 that state there is no need to write anything: this module composes the
 same operators into one plan and lets Catalyst optimise it end to end
 (column pruning reaches the raw scans, and the report's joins are chosen by
-measured size).  Hot customers and products are split out of those joins;
-they are found from the raw order rows (one parsed column, counted
+measured size).  A dimension is broadcast when its counted size fits the
+broadcast threshold; otherwise hot customers and products are split out of
+the joins, found from the raw order rows (one parsed column, counted
 map-side), which avoids recomputing the deduplication just to count keys.
 Any list of keys gives the same join result, so an estimate is enough.
 
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from starloom.functions import whole_number
 from starloom.operators.dimensional import (
     assign_keys,
+    dimension_join,
     hot_key_values,
     resolve_keys,
-    split_hot_join,
     waiting_orders,
 )
 from starloom.operators.incremental import latest_valid
@@ -52,22 +53,28 @@ class OneRunStar:
             raw_orders=raw["orders"],
         )
 
-    def hot(self, key: str) -> list:
-        """Hot values of an order column, estimated from the raw rows."""
-        if key not in self._hot:
-            source = self.orders if self.raw_orders is None else self.raw_orders.select(whole_number(key).alias(key))
-            self._hot[key] = hot_key_values(source, key)
-        return self._hot[key]
+    def hot(self, key: str):
+        """A function returning the hot values of an order column, estimated
+        from the raw rows on first use (only needed when a dimension is too
+        large to broadcast)."""
+
+        def values() -> list:
+            if key not in self._hot:
+                source = self.orders if self.raw_orders is None else self.raw_orders.select(whole_number(key).alias(key))
+                self._hot[key] = hot_key_values(source, key)
+            return self._hot[key]
+
+        return values
 
     def staged(self, spec: EntitySpec) -> DataFrame:
         return {"customers": self.customers, "products": self.products, "orders": self.orders}[spec.name]
 
     def facts(self) -> DataFrame:
         """Staged orders whose customer and product are both members."""
-        with_customer = split_hot_join(
+        with_customer = dimension_join(
             self.orders, self.customers.select("customer_id"), "customer_id", "left_semi", self.hot("customer_id")
         )
-        return split_hot_join(
+        return dimension_join(
             with_customer, self.products.select("product_id"), "product_id", "left_semi", self.hot("product_id")
         )
 
@@ -76,8 +83,8 @@ class OneRunStar:
         o = self.orders.select("order_id", "order_date", "customer_id", "product_id", "quantity", "sales_amount")
         c = self.customers.select("customer_id", "customer_name", "region")
         p = self.products.select("product_id", "product_name", "category")
-        with_customer = split_hot_join(o, c, "customer_id", hot=self.hot("customer_id"))
-        return split_hot_join(with_customer, p, "product_id", hot=self.hot("product_id")).select(*REPORT_COLUMNS)
+        with_customer = dimension_join(o, c, "customer_id", hot=self.hot("customer_id"))
+        return dimension_join(with_customer, p, "product_id", hot=self.hot("product_id")).select(*REPORT_COLUMNS)
 
     def waiting(self) -> DataFrame:
         return waiting_orders(

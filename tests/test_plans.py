@@ -7,7 +7,7 @@ import io
 import pytest
 
 from starloom.plans import queries
-from starloom.operators.dimensional import HOT_KEY_SHARE, hot_key_values, split_hot_join
+from starloom.operators.dimensional import HOT_KEY_SHARE, dimension_join, hot_key_values, split_hot_join
 
 
 def plan_of(df) -> str:
@@ -77,3 +77,18 @@ def test_split_join_keeps_null_keys_in_outer_joins(spark):
     member = spark.createDataFrame([(1, "x"), (2, "y")], "k int, m string")
     got = sorted(split_hot_join(big, member, "k", "left", hot=[1]).collect(), key=lambda r: r.v)
     assert [(r.k, r.v, r.m) for r in got] == [(1, "a", "x"), (1, "b", "x"), (1, "c", "x"), (2, "d", "y"), (None, "e", None)]
+
+
+def test_dimension_join_broadcasts_only_a_counted_small_dimension(spark):
+    big = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "d")], "k int, v string")
+    member = spark.createDataFrame([(1, "x"), (2, "y")], "k int, m string")
+    small = plan_of(dimension_join(big, member, "k", hot=lambda: [1]))
+    assert "BroadcastHashJoin" in small and "Union" not in small
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+        large = dimension_join(big, member, "k", hot=lambda: [1])
+        assert "Union" in plan_of(large)
+        assert sorted(large.collect()) == sorted(big.join(member, "k").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
