@@ -7,10 +7,30 @@ as Parquet), with long outputs such as texts and token ids reduced to digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import simhash
+from starloom.llm.line_dedup import drop_repeated_lines
+from starloom.llm.packing import ids_crc32, pack
+from starloom.llm.quality import fit_quality, score_quality
+from starloom.llm.toxicity import learn_lexicon, score_toxicity
+
+#: The id that ends a packed document.
+END_ID = 2
+TOXIC_FROM = 0.3
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(folds: int, fold: int = 2) -> Column:
+    """Whether a document is kept from training; false without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +43,42 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), F.col("group_id").alias("component_id")
     )
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected quality grade, its chance of the upper grade
+    and whether a selection by quality keeps it."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    ratings = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return score_quality(docs, fit_quality(docs, ratings), wanted_grade=1).drop("text")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of a document in sequences of 4096 tokens, with a checksum
+    of its ids."""
+    pieces = pack(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
+    return pieces.withColumn("ids_crc32", ids_crc32("ids", "length")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity by a lexicon learned from three in four
+    labelled documents."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read(spark, tables_dir, "labels").where(~held_out(4)).select("doc_id", F.col("toxic").alias("label"))
+    return score_toxicity(docs, learn_lexicon(docs, labels)).select(
+        "doc_id",
+        held_out(4).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of lines, how many of them ten or more documents
+    share, and a digest of the text without those."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, min_documents=10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
