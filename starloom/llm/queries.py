@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import simhash
+from starloom.llm import byte_bpe, simhash
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import ids_crc32, pack
 from starloom.llm.quality import fit_quality, score_quality
@@ -53,6 +53,20 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(docs, fit_quality(docs, ratings), wanted_grade=1).drop("text")
 
 
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens by a byte-level vocabulary, with
+    digests of the ids and of the bytes decoded from them."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = read(spark, tables_dir, "documents")
+    coded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return coded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of a document in sequences of 4096 tokens, with a checksum
     of its ids."""

@@ -145,6 +145,25 @@ def _fit_slopes(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     return tuple(map(float, w))
 
 
+def _entries(telling: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Weights of the shortest telling beginnings.  A beginning grows by a
+    letter as long as nine tenths of its toxic documents have the longer one,
+    so that it does not catch harmless words that begin alike."""
+    longer: dict[str, str] = {}
+    for part, (toxic, _) in telling.items():
+        if toxic > telling.get(longer.get(part[:-1]), (0, 0))[0]:
+            longer[part[:-1]] = part
+    weights = {}
+    for part in telling:
+        if any(part[:size] in telling for size in range(SHORTEST_ENTRY + 1, len(part))):
+            continue
+        while part in longer and telling[longer[part]][0] >= 0.9 * telling[part][0]:
+            part = longer[part]
+        toxic, other = telling[part]
+        weights[part] = float(np.log((toxic + 0.5) / (other + 0.5)))
+    return weights
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
@@ -158,10 +177,10 @@ def learn_lexicon(
     ``label``, 1 for toxic documents and 0 for others.  An entry is a word
     beginning that at least ``min_documents`` toxic documents have, if they are
     ``min_share`` of all that have it and four standard deviations above what
-    chance would give, and no shorter beginning of it qualifies.  Words, and pairs of words, with
-    an entry that ``min_documents`` other documents but no toxic one have
-    become exceptions.  Without toxic or without other documents the lexicon is
-    empty and every score the same."""
+    chance would give.  Words, and pairs of words, with an entry become
+    exceptions if ``min_documents`` other documents have them and toxic ones no
+    more than twice as often as chance would give.  Without toxic or without
+    other documents the lexicon is empty and every score the same."""
     sample = labelled_sample(docs, labels, max_labelled)
     kinds = sample.frame.groupBy((F.col("label") > 0).alias("toxic")).agg(F.count("*").alias("texts"))
     sizes = {r.toxic: r.texts for r in kinds.collect()}
@@ -173,12 +192,7 @@ def learn_lexicon(
         f"""toxic >= {min_documents} and toxic >= {min_share} * (toxic + other)
         and toxic - {usual} * (toxic + other) >= 4 * sqrt({usual * (1 - usual)} * (toxic + other))"""
     )
-    candidates = {r.part: (r.toxic + 0.5) / (r.other + 0.5) for r in telling.collect()}
-    weights = {
-        part: float(np.log(odds))
-        for part, odds in candidates.items()
-        if not any(part[:size] in candidates for size in range(SHORTEST_ENTRY + 1, len(part)))
-    }
+    weights = _entries({r.part: (r.toxic, r.other) for r in telling.collect()})
     draft = Lexicon(weights)
 
     def phrases(folded: str) -> set[str]:
@@ -192,8 +206,10 @@ def learn_lexicon(
             found.update(folded[a : b + 1] for a, b in ((before, stop), (start, after)) if a >= 0 and b >= 0)
         return found
 
-    harmless = _document_counts(sample.frame, phrases).where(f"toxic = 0 and other >= {min_documents}").collect()
-    lexicon = Lexicon(weights, frozenset(r.part for r in harmless))
+    harmless = _document_counts(sample.frame, phrases).where(
+        f"other >= {min_documents} and toxic <= {2 * usual} * (toxic + other)"
+    )
+    lexicon = Lexicon(weights, frozenset(r.part for r in harmless.collect()))
 
     @F.pandas_udf("array<double>")
     def measures(texts: pd.Series) -> pd.Series:
