@@ -155,7 +155,8 @@ def encode(text: Column, rank_file: str) -> Column:
         ends = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
-    return of_batch(text)
+    # Else Spark encodes anew for every expression that uses the ids.
+    return of_batch.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: str) -> Column:
