@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import byte_bpe, simhash
+from starloom.llm.licenses import find_licenses
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import ids_crc32, pack
 from starloom.llm.quality import fit_quality, score_quality
@@ -96,3 +97,9 @@ def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFr
     return drop_repeated_lines(docs, min_documents=10).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licences and the known licence sentences it has."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return find_licenses(docs).drop("text")
