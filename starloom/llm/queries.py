@@ -18,6 +18,7 @@ from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import ids_crc32, pack
 from starloom.llm.quality import fit_quality, score_quality
 from starloom.llm.toxicity import learn_lexicon, score_toxicity
+from starloom.llm.vector_search import nearest_neighbours
 
 #: The id that ends a packed document.
 END_ID = 2
@@ -103,3 +104,9 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licences and the known licence sentences it has."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return find_licenses(docs).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    found = nearest_neighbours(read(spark, tables_dir, "embeddings"), "id % 100 = 0", k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
