@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, simhash
+from starloom.llm import byte_bpe, simhash, text_search
 from starloom.llm.licenses import find_licenses
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import ids_crc32, pack
@@ -110,3 +110,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     found = nearest_neighbours(read(spark, tables_dir, "embeddings"), "id % 100 = 0", k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match every hundredth document best, itself
+    among them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = text_search.search(text_search.build_index(docs), docs.where("doc_id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("doc_id"), "score")
