@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import byte_bpe, simhash, text_search
+from starloom.llm.language_model import score_texts
 from starloom.llm.licenses import find_licenses
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import ids_crc32, pack
@@ -47,6 +48,12 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by a byte model and by single tokens,
+    both learned from six in seven documents."""
+    return score_texts(read(spark, tables_dir, "documents"), held_out(7))
+
+
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected quality grade, its chance of the upper grade
     and whether a selection by quality keeps it."""
