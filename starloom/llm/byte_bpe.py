@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding by prefix tables.
 
 Among the tokens that a string of bytes can end with, exactly one ends its BPE
-encoding: the one that the encoding of the rest may stand before.  Two tokens
-may stand side by side if encoding their joined bytes gives the two again.  So
+encoding: the one that the encoding of the rest may stand before.  Whether two
+tokens may stand side by side follows from the merges that make them.  So
 one pass over a string finds the last token of every prefix, each from shorter
 ones, and following the table back from the end gives the encoding.  Bytes
 appended later only lengthen the table, and an edit changes it from the edit on
@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 19
+CACHED_PAIRS = 1 << 17
 
 
 class Vocabulary:
@@ -38,8 +41,9 @@ class Vocabulary:
             pairs = (line.split() for line in lines if line.strip())
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.table = pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.binary())
         self.longest = max(map(len, self.ranks))
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, tuple[int, int] | None] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Encode by merging the neighbours of lowest rank, again and again."""
@@ -52,22 +56,48 @@ class Vocabulary:
             parts[first : first + 2] = [parts[first] + parts[first + 1]]
         return [self.ranks[p] for p in parts]
 
-    def side_by_side(self, left: int, right: int) -> bool:
-        """Whether the two tokens can be neighbours in an encoding; -1 on the
-        left stands for the start."""
-        pair = (left, right)
-        if pair not in self.neighbours:
-            if len(self.neighbours) >= CACHED_PIECES:
-                self.neighbours.clear()
-            expected = [right] if left < 0 else [left, right]
-            self.neighbours[pair] = self.merge(b"".join(self.tokens[t] for t in expected)) == expected
-        return self.neighbours[pair]
+    def made_of(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge gives ``token``: twice itself for a single
+        byte, none for a token that merging never gives."""
+        if token not in self.halves:
+            data = self.tokens[token]
+            cuts = (
+                (self.ranks[data[:i]], self.ranks[data[i:]])
+                for i in range(1, len(data))
+                if data[:i] in self.ranks and data[i:] in self.ranks
+            )
+            alone = (token, token) if len(data) == 1 else None
+            self.halves[token] = next((c for c in cuts if self.merge(data) == [token] and self.side_by_side(*c, token)), alone)
+        return self.halves[token]
+
+    @lru_cache(CACHED_PAIRS)
+    def side_by_side(self, left: int, right: int, before: int | None = None) -> bool:
+        """Whether two tokens made by merging can be neighbours in an encoding,
+        or until the merge ``before``; -1 on the left stands for the start.
+
+        Goes back through the merges on both sides of the border, latest first.
+        The border stands if no two tokens that met there would have merged
+        before the merge that came next; of equal merges the left one is first."""
+        next_merge = len(self.ranks) if before is None else before
+        while left >= 0:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if joined is not None and joined < next_merge:
+                return False
+            (_, inner_left), (inner_right, _) = self.made_of(left), self.made_of(right)
+            if inner_left != left and (left > right or inner_right == right):
+                left, next_merge = inner_left, left
+            elif inner_right != right:
+                right, next_merge = inner_right, right + 1
+            else:
+                break
+        return True
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The last token of ``data[:end]``, given those of shorter prefixes."""
+        rank = self.ranks.get
         for start in range(max(0, end - self.longest), end):
-            token = self.ranks.get(data[start:end])
-            if token is not None and self.side_by_side(last[start], token):
+            token = rank(data[start:end])
+            if token is not None and self.made_of(token) and self.side_by_side(last[start], token):
                 return token
         raise ValueError("the vocabulary lacks a byte of the text")
 
@@ -164,7 +194,10 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf(BinaryType())
     def of_batch(arrays: pa.Array) -> pa.Array:
-        token = PieceIds.of(rank_file).vocabulary.tokens.__getitem__
-        return pa.array([b"".join(map(token, found or ())) for found in arrays.to_pylist()], pa.binary())
+        tokens = PieceIds.of(rank_file).vocabulary.table.take(arrays.flatten())
+        sizes = np.append(0, pa.compute.fill_null(pa.compute.list_value_length(arrays), 0).to_numpy())
+        # The tokens of a row lie end to end already; only the borders change.
+        ends = np.frombuffer(tokens.buffers()[1], "<i4")[np.cumsum(sizes)]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(ends), tokens.buffers()[2]])
 
     return of_batch(ids)
