@@ -10,12 +10,9 @@ cumulative size of the buckets before it.  Only the bucket sizes (at most
 broadcast.  Keys start above the highest existing key, so they are unique,
 permanent and never depend on partitioning.
 
-Joins of facts or orders against dimensions (``dimension_join``) broadcast
-the dimension when its counted size fits under the broadcast threshold.
-Otherwise they split hot keys first: one customer can hold a large share of
-all orders, so the keys holding at least ``HOT_KEY_SHARE`` of the rows are
-joined against a broadcast of just their members, and the remaining rows
-take a shuffled join that adaptive execution may split further.
+One customer can hold a large share of all orders, so joins of facts or orders
+against dimensions (``dimension_join``) are written in a form whose partitions
+adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -26,11 +23,6 @@ from pyspark.sql import functions as F
 from starloom.specs import REPORT_COLUMNS, EntitySpec
 
 BUCKET_HEX_DIGITS = 3
-# A join key holding at least this share of the large side's rows is "hot":
-# its rows are joined against a broadcast of the matching dimension rows
-# instead of being shuffled into one task.  At most 1 / HOT_KEY_SHARE keys
-# can qualify, which bounds both the driver-side list and the broadcast.
-HOT_KEY_SHARE = 0.01
 
 _BUCKET = "_key_bucket"
 _SIZE = "_bucket_size"
@@ -101,95 +93,26 @@ def scd1_merge(dim: DataFrame, source: DataFrame, spec: EntitySpec, now: Column)
     return existing.unionByName(added)
 
 
-def hot_key_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list:
-    """The non-null values of ``key`` holding at least ``min_share`` of the
-    rows of ``df``.  Counting combines map-side, so even a key with a third
-    of all rows costs one partial row per task; at most ``1 / min_share``
-    values come back to the driver."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = per_key.agg(F.sum("_rows")).scalar()
-    hot = per_key.filter(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share)))
-    return [r[0] for r in hot.select(key).collect()]
-
-
-def split_hot_join(
-    big: DataFrame, member: DataFrame, key: str, how: str = "inner", hot: list | None = None
-) -> DataFrame:
-    """Join a large table to a dimension-like table (one row per ``key``)
-    without sending a hot key's rows to a single task: rows of hot keys join
-    a broadcast of just those keys' members (at most ``1 / HOT_KEY_SHARE``
-    rows), all other rows take the ordinary shuffled or broadcast join.
-    Null keys stay on the ordinary side, so outer joins keep them."""
-    hot = hot_key_values(big, key) if hot is None else hot
-    if not hot:
-        return big.join(member, key, how)
-    in_hot = F.col(key).isin(hot)
-    cold = F.coalesce(~in_hot, F.lit(True))
-    hot_rows = big.filter(in_hot).join(F.broadcast(member.filter(in_hot)), key, how)
-    cold_rows = big.filter(cold).join(member.filter(cold), key, how)
-    return hot_rows.unionByName(cold_rows)
-
-
-# Bytes assumed per dimension row when checking whether a dimension may be
-# broadcast (ids, two short texts, a key and a timestamp, with headroom).
-MEMBER_ROW_BYTES = 256
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-_UNITS = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
-
-
-def broadcast_byte_limit(spark) -> int:
-    """The session's broadcast threshold in bytes (0 when broadcasting is
-    switched off)."""
-    text = (spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or "").strip().lower()
-    if not text:
-        return DEFAULT_BROADCAST_BYTES
-    digits = text.rstrip("bkmg")
-    unit = text[len(digits):] or "b"
-    try:
-        value = int(digits) * _UNITS.get(unit, 1)
-    except ValueError:
-        return DEFAULT_BROADCAST_BYTES
-    return max(value, 0)
-
-
-def dimension_join(
-    big: DataFrame,
-    member: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot=None,
-) -> DataFrame:
+def dimension_join(big: DataFrame, member: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a large table to a dimension-like table (one row per ``key``).
 
-    The dimension is broadcast whole only when its counted rows, at
-    ``MEMBER_ROW_BYTES`` each, fit under the session's broadcast threshold;
-    no shuffle of ``big`` happens then, and skew cannot matter.  Otherwise
-    hot keys are split out (:func:`split_hot_join`).  ``hot`` is a list of
-    hot keys or a function returning one, called only when needed.
-    """
-    limit = broadcast_byte_limit(member.sparkSession)
-    if limit > 0 and member.count() * MEMBER_ROW_BYTES <= limit:
-        return big.join(F.broadcast(member), key, how)
-    return split_hot_join(big, member, key, how, hot() if callable(hot) else hot)
+    A plain equi-join, left to adaptive execution: a member side that turns out
+    small is broadcast, and a partition that a hot key makes large is split.
+    Splitting needs a shuffle on either side made for this join alone, so the
+    members are rebalanced first; else Spark would reuse the partitioning that
+    their own deduplication left."""
+    return big.join(member.hint("rebalance"), key, how)
 
 
 def resolve_keys(
     orders: DataFrame,
     dim_customer: DataFrame,
     dim_product: DataFrame,
-    hot_customers: list | None = None,
-    hot_products: list | None = None,
 ) -> DataFrame:
     """Orders with both natural ids swapped for (and kept beside) surrogate
-    keys.  Orders with an unknown customer or product drop out.  Hot
-    customers and products are split out of the shuffle (found from
-    ``orders`` unless given)."""
-    with_customer = dimension_join(
-        orders, dim_customer.select("customer_id", "customer_key"), "customer_id", hot=hot_customers
-    )
-    return dimension_join(
-        with_customer, dim_product.select("product_id", "product_key"), "product_id", hot=hot_products
-    )
+    keys.  Orders with an unknown customer or product drop out."""
+    with_customer = dimension_join(orders, dim_customer.select("customer_id", "customer_key"), "customer_id")
+    return dimension_join(with_customer, dim_product.select("product_id", "product_key"), "product_id")
 
 
 def fact_rows(
@@ -223,15 +146,13 @@ def waiting_orders(
     pending_orders: DataFrame,
     customer_ids: DataFrame,
     product_ids: DataFrame,
-    hot_customers: list | None = None,
-    hot_products: list | None = None,
 ) -> DataFrame:
     """Staged orders not yet facts that are held out because their customer
     or product is not a dimension member yet; ``missing`` says which."""
     known_c = customer_ids.select("customer_id").withColumn("_has_c", F.lit(True))
     known_p = product_ids.select("product_id").withColumn("_has_p", F.lit(True))
-    with_customer = dimension_join(pending_orders, known_c, "customer_id", "left", hot_customers)
-    joined = dimension_join(with_customer, known_p, "product_id", "left", hot_products)
+    with_customer = dimension_join(pending_orders, known_c, "customer_id", "left")
+    joined = dimension_join(with_customer, known_p, "product_id", "left")
     missing = (
         F.when(F.col("_has_c").isNull() & F.col("_has_p").isNull(), F.lit("both"))
         .when(F.col("_has_c").isNull(), F.lit("customer"))

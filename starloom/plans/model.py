@@ -5,12 +5,7 @@ key, builds both dimensions from those versions, and appends every staged
 order whose customer and product are members.  For read-only analysis of
 that state there is no need to write anything: this module composes the
 same operators into one plan and lets Catalyst optimise it end to end
-(column pruning reaches the raw scans, and the report's joins are chosen by
-measured size).  A dimension is broadcast when its counted size fits the
-broadcast threshold; otherwise hot customers and products are split out of
-the joins, found from the raw order rows (one parsed column, counted
-map-side), which avoids recomputing the deduplication just to count keys.
-Any list of keys gives the same join result, so an estimate is enough.
+(column pruning reaches the raw scans).  Building a plan starts no job.
 
 Surrogate keys are one-to-one with natural ids, so the report joined on
 natural ids has exactly the rows and columns of the report joined on keys;
@@ -19,16 +14,14 @@ natural ids has exactly the rows and columns of the report joined on keys;
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import whole_number
 from starloom.operators.dimensional import (
     assign_keys,
     dimension_join,
-    hot_key_values,
     resolve_keys,
     waiting_orders,
 )
@@ -41,8 +34,6 @@ class OneRunStar:
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
-    raw_orders: DataFrame | None = None
-    _hot: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_raw(cls, raw: dict[str, DataFrame]) -> "OneRunStar":
@@ -50,46 +41,26 @@ class OneRunStar:
             customers=latest_valid(raw["customers"], CUSTOMERS),
             products=latest_valid(raw["products"], PRODUCTS),
             orders=latest_valid(raw["orders"], ORDERS),
-            raw_orders=raw["orders"],
         )
 
-    def hot(self, key: str):
-        """A function returning the hot values of an order column, estimated
-        from the raw rows on first use (only needed when a dimension is too
-        large to broadcast)."""
-
-        def values() -> list:
-            if key not in self._hot:
-                source = self.orders if self.raw_orders is None else self.raw_orders.select(whole_number(key).alias(key))
-                self._hot[key] = hot_key_values(source, key)
-            return self._hot[key]
-
-        return values
-
     def staged(self, spec: EntitySpec) -> DataFrame:
         return {"customers": self.customers, "products": self.products, "orders": self.orders}[spec.name]
 
     def facts(self) -> DataFrame:
         """Staged orders whose customer and product are both members."""
-        with_customer = dimension_join(
-            self.orders, self.customers.select("customer_id"), "customer_id", "left_semi", self.hot("customer_id")
-        )
-        return dimension_join(
-            with_customer, self.products.select("product_id"), "product_id", "left_semi", self.hot("product_id")
-        )
+        with_customer = dimension_join(self.orders, self.customers.select("customer_id"), "customer_id", "left_semi")
+        return dimension_join(with_customer, self.products.select("product_id"), "product_id", "left_semi")
 
     def report(self) -> DataFrame:
         """The sales report: each fact with its member's current attributes."""
         o = self.orders.select("order_id", "order_date", "customer_id", "product_id", "quantity", "sales_amount")
         c = self.customers.select("customer_id", "customer_name", "region")
         p = self.products.select("product_id", "product_name", "category")
-        with_customer = dimension_join(o, c, "customer_id", hot=self.hot("customer_id"))
-        return dimension_join(with_customer, p, "product_id", hot=self.hot("product_id")).select(*REPORT_COLUMNS)
+        with_customer = dimension_join(o, c, "customer_id")
+        return dimension_join(with_customer, p, "product_id").select(*REPORT_COLUMNS)
 
     def waiting(self) -> DataFrame:
-        return waiting_orders(
-            self.orders, self.customers, self.products, self.hot("customer_id"), self.hot("product_id")
-        )
+        return waiting_orders(self.orders, self.customers, self.products)
 
     def dimension(self, spec: EntitySpec) -> DataFrame:
         d = spec.dimension
@@ -98,10 +69,4 @@ class OneRunStar:
         return assign_keys(members, spec.key, d.surrogate_key, F.lit(0))
 
     def resolved_orders(self) -> DataFrame:
-        return resolve_keys(
-            self.orders,
-            self.dimension(CUSTOMERS),
-            self.dimension(PRODUCTS),
-            self.hot("customer_id"),
-            self.hot("product_id"),
-        )
+        return resolve_keys(self.orders, self.dimension(CUSTOMERS), self.dimension(PRODUCTS))

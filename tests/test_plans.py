@@ -1,5 +1,5 @@
 """Physical-plan checks: no Python in the row path, no pair-producing joins,
-filters reach the scan, and hot join keys are split out of the shuffle."""
+filters reach the scan, and hot join keys are split."""
 
 import contextlib
 import io
@@ -7,7 +7,7 @@ import io
 import pytest
 
 from starloom.plans import queries
-from starloom.operators.dimensional import HOT_KEY_SHARE, dimension_join, hot_key_values, split_hot_join
+from starloom.operators.dimensional import dimension_join
 
 
 def plan_of(df) -> str:
@@ -54,41 +54,38 @@ def test_projection_is_pruned_at_the_scan(spark, small_tables):
     assert "ReadSchema: struct<region:string>" in plan
 
 
-def test_hot_customer_join_is_split(spark, small_tables):
-    """The hot customer's orders join a broadcast of its one member row; the
-    result equals the plain join."""
+def test_hot_customer_is_split_at_run_time(spark, small_tables):
+    """With thresholds lowered to the size of the test data, the partition of
+    the customer with the most orders is split; the rows stay the same."""
+    lowered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {name: spark.conf.get(name, None) for name in lowered}
     star = queries.one_run_star(spark, small_tables)
-    orders = star.orders
-    members = star.customers.select("customer_id", "region")
-    hot = hot_key_values(orders, "customer_id")
-    assert hot, "the landed orders have a customer above the hot share"
-    counts = {r.customer_id: r["count"] for r in orders.groupBy("customer_id").count().collect()}
-    total = sum(counts.values())
-    assert all(counts[k] >= total * HOT_KEY_SHARE for k in hot)
-    split = split_hot_join(orders, members, "customer_id", hot=hot)
-    plan = plan_of(split)
-    assert "BroadcastHashJoin" in plan and "Union" in plan
-    plain = orders.join(members, "customer_id")
-    assert sorted(split.collect()) == sorted(plain.collect())
-
-
-def test_split_join_keeps_null_keys_in_outer_joins(spark):
-    big = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e")], "k int, v string")
-    member = spark.createDataFrame([(1, "x"), (2, "y")], "k int, m string")
-    got = sorted(split_hot_join(big, member, "k", "left", hot=[1]).collect(), key=lambda r: r.v)
-    assert [(r.k, r.v, r.m) for r in got] == [(1, "a", "x"), (1, "b", "x"), (1, "c", "x"), (2, "d", "y"), (None, "e", None)]
-
-
-def test_dimension_join_broadcasts_only_a_counted_small_dimension(spark):
-    big = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "d")], "k int, v string")
-    member = spark.createDataFrame([(1, "x"), (2, "y")], "k int, m string")
-    small = plan_of(dimension_join(big, member, "k", hot=lambda: [1]))
-    assert "BroadcastHashJoin" in small and "Union" not in small
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plain = sorted(star.orders.join(star.customers.select("customer_id", "region"), "customer_id").collect())
     try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
-        large = dimension_join(big, member, "k", hot=lambda: [1])
-        assert "Union" in plan_of(large)
-        assert sorted(large.collect()) == sorted(big.join(member, "k").collect())
+        for name, value in lowered.items():
+            spark.conf.set(name, value)
+        orders = star.orders.repartition(8)
+        joined = dimension_join(orders, star.customers.select("customer_id", "region"), "customer_id")
+        assert sorted(joined.collect()) == plain
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_building_a_report_starts_no_job(spark, small_tables):
+    star = queries.one_run_star(spark, small_tables)
+    spark.sparkContext.setJobGroup("building", "plans only")
+    try:
+        star.report()
+        star.waiting()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
