@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starloom.specs import EntitySpec
 
 VALID_FLAG = "is_valid"
-TYPED_PREFIX = "_typed_"
 
 
 def validate(raw: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -43,24 +42,6 @@ def clean(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     return conform(raw, spec).filter(spec.typed_is_valid())
 
 
-def flag_and_type(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Raw columns, typed columns (prefixed) and the validity flag in one
-    projection, so the parsing shared by the rule and the typing runs once
-    per row; the result can be persisted and split into rejects and typed
-    rows without parsing again."""
-    typed = [c.alias(f"{TYPED_PREFIX}{name}") for c, name in zip(spec.typed(), spec.columns)]
-    return raw.select(*spec.raw_schema.fieldNames(), *typed, spec.is_valid().alias(VALID_FLAG))
-
-
-def typed_part(flagged: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The typed rows of a :func:`flag_and_type` result."""
-    return flagged.select(
-        *[F.col(f"{TYPED_PREFIX}{name}").alias(name) for name in spec.columns],
-        "file_name",
-        "load_timestamp",
-    )
-
-
 def raw_object(spec: EntitySpec) -> Column:
     """The untouched business fields as a JSON object text; null fields are
     left out, provenance columns are not included."""

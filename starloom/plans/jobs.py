@@ -4,18 +4,17 @@ Each job is a Python function that declares DataFrame plans and writes their
 results; Spark does all row work.  A job:
 
 1. takes a run id and a start time from an injectable clock;
-2. processes only the ingest batches (groups of raw rows sharing one
-   ``load_timestamp``) that no successful load of its entity consumed yet, or
-   every batch in full-rescan mode;
+2. processes only the ingest batches (a file with one of its load times) that
+   no successful load of its entity consumed yet, or every batch in
+   full-rescan mode;
 3. writes its outputs under its run id, then appends one log row, which is
    the commit point; on any error it appends a ``FAILED`` row with the
    message and re-raises, so later steps do not run.
 
-The new raw rows of one staging load are parsed once: the typed columns and
-the validity flag are computed in one projection and persisted (memory, then
-disk; recomputed from the files if an executor is lost), the rejected records
-are written from it while ``DataFrame.observe`` counts valid and rejected
-rows on the same pass, and the valid rows are then deduplicated and staged.
+A staging load passes over its new raw rows twice and keeps no copy of them:
+the first pass writes the rejected records while ``DataFrame.observe`` counts
+valid and rejected rows, the second types, deduplicates and stages the valid
+ones.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ from starloom.functions import ts_literal
 from starloom.operators.audit import run_summary
 from starloom.operators.dimensional import fact_rows, scd1_merge
 from starloom.operators.incremental import latest_versions, rows_to_stage
-from starloom.operators.quality import VALID_FLAG, flag_and_type, quarantine, typed_part
+from starloom.operators.quality import VALID_FLAG, clean, quarantine, validate
 from starloom.sources.tables import (
     BACKLOG_TABLE,
     BATCHES_TABLE,
@@ -55,7 +53,6 @@ from starloom.specs import (
 )
 
 Clock = Callable[[], datetime]
-ERROR_TEXT_LIMIT = 2000
 
 
 def system_clock() -> datetime:
@@ -137,7 +134,7 @@ def _logged(wh: Warehouse, layer: str, clock: Clock, run_id: str | None, body) -
     except Exception as exc:  # the step is logged as failed, then re-raised
         end = clock()
         result = RunResult(
-            run_id, layer, "FAILED", None, None, str(exc)[:ERROR_TEXT_LIMIT] or type(exc).__name__, start, end
+            run_id, layer, "FAILED", None, None, str(exc) or type(exc).__name__, start, end
         )
         wh.append_log([result.as_row()])
         raise StepFailed(result, exc) from exc
@@ -147,22 +144,34 @@ def _logged(wh: Warehouse, layer: str, clock: Clock, run_id: str | None, body) -
     return result
 
 
+def raw_batches(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The ingest batches of raw rows: each file with each of its load times."""
+    return raw.select(F.lit(spec.name).alias("entity"), "file_name", "load_timestamp").distinct()
+
+
+def _same_batch(rows: DataFrame, batches: DataFrame):
+    return rows["file_name"].eqNullSafe(batches["file_name"]) & rows["load_timestamp"].eqNullSafe(
+        batches["load_timestamp"]
+    )
+
+
 def unconsumed_batches(wh: Warehouse, spec: EntitySpec, raw: DataFrame, committed: list[str]) -> DataFrame:
     """The ingest batches of ``raw`` that no committed load of the entity
-    consumed.  The list is collected once (it is bounded by the number of
-    ingest batches, not rows) so every scan of the step sees the same set
-    even if files keep landing meanwhile."""
-    consumed = wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, committed).filter(
-        F.col("entity") == spec.name
-    )
-    fresh = (
-        raw.select("load_timestamp")
-        .distinct()
-        .join(consumed.select("load_timestamp"), "load_timestamp", "left_anti")
-        .collect()
-    )
-    rows = [(spec.name, r.load_timestamp) for r in fresh]
-    return wh.spark.createDataFrame(rows, BATCH_SCHEMA)
+    consumed."""
+    consumed = wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, committed).filter(F.col("entity") == spec.name)
+    found = raw_batches(raw, spec)
+    return found.join(consumed, _same_batch(found, consumed), "left_anti")
+
+
+def rows_of_batches(raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """The raw rows of some batches.  The earliest load time among them goes
+    to the scan as a plain filter, so older files and row groups are skipped."""
+    earliest = batches.agg(F.min("load_timestamp")).first()[0]
+    recent = F.col("load_timestamp").isNull()
+    if earliest is not None:
+        recent = recent | (F.col("load_timestamp") >= ts_literal(earliest))
+    rows = raw.filter(recent)
+    return rows.join(batches, _same_batch(rows, batches), "left_semi")
 
 
 def load_staging(
@@ -175,37 +184,33 @@ def load_staging(
 ) -> RunResult:
     """Validate, quarantine, type, deduplicate and stage one feed's new
     batches, then log the load.  ``rows_processed`` counts valid raw rows
-    before deduplication and ``rows_rejected`` the invalid ones."""
+    before deduplication and ``rows_rejected`` the invalid ones.
+
+    The list of batches is written first, under the run's id, and both passes
+    over the rows use what was written: files that land meanwhile wait for the
+    next load."""
 
     def body(rid: str, start: datetime):
         own = wh.committed_runs((spec.layer_name,))
-        if full_rescan:
-            new = raw
-            batches = raw.select(F.lit(spec.name).alias("entity"), "load_timestamp").distinct()
-        else:
-            batches = unconsumed_batches(wh, spec, raw, own)
-            new = raw.join(F.broadcast(batches.select("load_timestamp")), "load_timestamp", "left_semi")
-
-        flagged = flag_and_type(new, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = Observation()
-            observed = flagged.observe(
-                counts,
-                F.count_if(F.col(VALID_FLAG)).alias("valid"),
-                F.count_if(~F.col(VALID_FLAG)).alias("rejected"),
-            )
-            wh.write_run(
-                quarantine(observed.filter(~F.col(VALID_FLAG)), spec, ts_literal(start)),
-                REJECTS_TABLE,
-                rid,
-            )
-            metrics = counts.get
-            candidates = latest_versions(typed_part(flagged.filter(F.col(VALID_FLAG)), spec), spec)
-            history = wh.read_runs(spec.staging_table, spec.staged_schema, own)
-            wh.write_run(rows_to_stage(candidates, history, spec), spec.staging_table, rid)
-        finally:
-            flagged.unpersist()
-        wh.write_run(batches, BATCHES_TABLE, rid)
+        wh.write_run(
+            raw_batches(raw, spec) if full_rescan else unconsumed_batches(wh, spec, raw, own), BATCHES_TABLE, rid
+        )
+        new = rows_of_batches(raw, wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, [rid]))
+        counts = Observation()
+        observed = validate(new, spec).observe(
+            counts,
+            F.count_if(F.col(VALID_FLAG)).alias("valid"),
+            F.count_if(~F.col(VALID_FLAG)).alias("rejected"),
+        )
+        wh.write_run(
+            quarantine(observed.filter(~F.col(VALID_FLAG)), spec, ts_literal(start)),
+            REJECTS_TABLE,
+            rid,
+        )
+        metrics = counts.get
+        candidates = latest_versions(clean(new, spec), spec)
+        history = wh.read_runs(spec.staging_table, spec.staged_schema, own)
+        wh.write_run(rows_to_stage(candidates, history, spec), spec.staging_table, rid)
         return int(metrics.get("valid", 0)), int(metrics.get("rejected", 0))
 
     return _logged(wh, spec.layer_name, clock, run_id, body)
@@ -303,11 +308,3 @@ def run_pipeline(
         return run
     run.summary = run_summary(wh.log())
     return run
-
-
-def warehouse_report(wh: Warehouse) -> DataFrame:
-    """The sales report over the committed fact and current dimensions."""
-    from starloom.operators.dimensional import sales_report
-
-    facts = wh.read_committed(FACT_TABLE, FACT_SCHEMA)
-    return sales_report(facts, wh.dimension(CUSTOMERS), wh.dimension(PRODUCTS))

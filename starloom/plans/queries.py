@@ -22,7 +22,8 @@ from starloom.operators.incremental import changed_rows, latest_valid, new_rows
 from starloom.operators.quality import clean, invalid_rows, quarantine, validate
 from starloom.plans.model import OneRunStar
 from starloom.sources.feed_lines import malformed_lines, parse_lines
-from starloom.specs import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, EntitySpec
+from starloom.sources.tables import REJECTS_TABLE, Warehouse, new_run_id
+from starloom.specs import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, REJECT_SCHEMA, EntitySpec
 
 # Boundary between "earlier" and "incoming" rows in the two-run scenarios.
 SPLIT_TIME = datetime(2024, 7, 1)
@@ -33,15 +34,8 @@ PREVIEW_ROWS = 10
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table.  When the files give fewer scan tasks than the
-    cluster has cores (one small file with one row group), the rows are
-    spread round-robin first, so the per-row parsing runs on every core; a
-    large table already splits into many tasks and is read as it is."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """A landed table."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -101,7 +95,8 @@ def latest_valid_orders(spark, tables_dir):
     return latest_valid(raw_of(spark, tables_dir, ORDERS), ORDERS)
 
 
-def quarantine_rejects(spark, tables_dir):
+def rejected_rows(spark, tables_dir):
+    """Every invalid row of the three feeds as a rejected record."""
     run_time = F.localtimestamp()
     return audit.union_all(
         [
@@ -111,8 +106,16 @@ def quarantine_rejects(spark, tables_dir):
     )
 
 
+def quarantine_rejects(spark, tables_dir):
+    """Append the rejects of the three feeds to the rejected-records table of
+    a new warehouse and return what the table then holds."""
+    wh, run_id = Warehouse.fresh(spark), new_run_id()
+    wh.write_run(rejected_rows(spark, tables_dir), REJECTS_TABLE, run_id)
+    return wh.read_runs(REJECTS_TABLE, REJECT_SCHEMA, [run_id])
+
+
 def reject_summary(spark, tables_dir):
-    return audit.reject_summary(quarantine_rejects(spark, tables_dir))
+    return audit.reject_summary(rejected_rows(spark, tables_dir))
 
 
 # ---- incremental change detection ---------------------------------------
