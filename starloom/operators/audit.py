@@ -183,3 +183,38 @@ def failed_runs(log: DataFrame) -> DataFrame:
         .filter(F.col("status") == "FAILED")
         .select("run_id", "layer_name", "error_message", "start_time", "end_time", "recovered_at")
     )
+
+
+def run_chains(log: DataFrame) -> DataFrame:
+    """The logged steps joined into whole runs.
+
+    A run begins at each start time of the first layer and holds the steps up
+    to the next; steps before the first begin form one run without a start.  It
+    succeeded if every layer is there and every step did.  ``missed_days`` are
+    the dates without a run since the one before.  The log has a few rows per
+    run, so ordering it as a whole is cheap."""
+    so_far = Window.orderBy("start_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = F.when(F.col("layer_name") == CUSTOMERS.layer_name, F.col("start_time"))
+    failed = ~F.col("status").eqNullSafe(F.lit("SUCCESS"))
+    runs = (
+        log.withColumn("run_start", F.max(begins).over(so_far))
+        .groupBy("run_start")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(failed).alias("failures"),
+            F.size(F.array_intersect(F.collect_set("layer_name"), F.array(*map(F.lit, LAYER_ORDER)))).alias("layers"),
+            F.min_by(F.when(failed, F.col("layer_name")), F.when(failed, F.struct("start_time", "layer_name"))).alias(
+                "failed_layer"
+            ),
+            F.max("end_time").alias("last_end_time"),
+        )
+    )
+    previous = F.lag("run_start").over(Window.orderBy(F.col("run_start").asc_nulls_first()))
+    return runs.select(
+        "run_start",
+        "steps",
+        F.when((F.col("failures") == 0) & (F.col("layers") == len(LAYER_ORDER)), "SUCCESS").otherwise("FAILED").alias("status"),
+        "failed_layer",
+        "last_end_time",
+        F.greatest(F.datediff("run_start", previous) - 1, F.when(previous.isNotNull(), 0)).alias("missed_days"),
+    )

@@ -171,3 +171,28 @@ def rule_breakdown(raw: DataFrame, spec: EntitySpec) -> DataFrame:
         F.col("rows").cast("bigint").alias("rows"),
         F.col("_rejected").cast("bigint").alias("rejected_rows"),
     )
+
+
+def unrecovered_ids(raw: DataFrame, spec: EntitySpec, orders: DataFrame) -> DataFrame:
+    """Ids of a feed whose rows were all rejected, with the valid ``orders``
+    (one row per order) that each keeps out of the facts; an order blocks
+    itself.  Rows whose id is no number belong to no id."""
+    ids = (
+        raw.select(whole_number(spec.key).alias("natural_id"), spec.is_valid().alias("valid"), "load_timestamp")
+        .filter(F.col("natural_id").isNotNull())
+        .groupBy("natural_id")
+        .agg(
+            F.count_if("valid").alias("valid_rows"),
+            F.count("*").alias("rejected_rows"),
+            F.max("load_timestamp").alias("last_load_timestamp"),
+        )
+        .filter("valid_rows = 0")
+    )
+    if spec.key == "order_id":
+        blocked = ids.withColumn("blocked_orders", F.lit(1).cast("bigint"))
+    else:
+        waiting = orders.groupBy(F.col(spec.key).alias("natural_id")).agg(F.count("*").alias("blocked_orders"))
+        blocked = ids.join(waiting, "natural_id", "left").fillna(0, ["blocked_orders"])
+    return blocked.select(
+        F.lit(spec.name).alias("entity"), "natural_id", "rejected_rows", "last_load_timestamp", "blocked_orders"
+    )

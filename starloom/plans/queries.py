@@ -290,6 +290,19 @@ def run_summary(spark, tables_dir):
     return audit.run_summary(_log(spark, tables_dir))
 
 
+def run_chain_history(spark, tables_dir):
+    """The logged steps joined into runs: completed, stopped and missed ones."""
+    return audit.run_chains(_log(spark, tables_dir))
+
+
+def unrecovered_rejects(spark, tables_dir):
+    """Ids that only ever arrived as rejected rows, with the orders they block."""
+    orders = latest_valid_orders(spark, tables_dir)
+    return audit.union_all(
+        [profiles.unrecovered_ids(raw_of(spark, tables_dir, e), e, orders) for e in ENTITIES]
+    )
+
+
 def run_durations(spark, tables_dir):
     return audit.run_durations(_log(spark, tables_dir))
 

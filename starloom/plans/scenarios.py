@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from starloom.operators.audit import union_all
 from starloom.operators.dimensional import sales_report, waiting_orders
-from starloom.operators.quality import clean
+from starloom.plans import replay
 from starloom.plans.jobs import (
     PipelineRun,
     StepFailed,
@@ -309,38 +309,53 @@ def replay_by_load_day(wh: Warehouse, raw: dict[str, DataFrame], clock=system_cl
     return runs
 
 
-def daily_replay_facts(raw: dict[str, DataFrame]) -> DataFrame:
-    """The fact table that one run per load day ends with, and the day each
-    fact was inserted, computed as one set-based plan.
-
-    An order is staged on the first load day on which it has a valid row,
-    with its newest valid version of that day (later resends never replace
-    it).  A customer or product becomes a member on its first load day with
-    a valid row, and members are never removed.  Since every staged order is
-    retried each run, an order is inserted on the latest of those three days.
-    """
-    day = F.to_date("load_timestamp")
-    members_c = clean(raw["customers"], CUSTOMERS).groupBy("customer_id").agg(F.min(day).alias("_c_day"))
-    members_p = clean(raw["products"], PRODUCTS).groupBy("product_id").agg(F.min(day).alias("_p_day"))
-    orders = clean(raw["orders"], ORDERS).withColumn("_s_day", day)
-    first_day_rank = [F.col("_s_day").asc(), *ORDERS.ranking()]
-    from starloom.operators.incremental import latest_per_key
-
-    staged = latest_per_key(orders, "order_id", first_day_rank)
-    return (
-        staged.join(members_c, "customer_id")
-        .join(members_p, "product_id")
-        .select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            "order_date",
-            "quantity",
-            "sales_amount",
-            F.greatest("_s_day", "_c_day", "_p_day").alias("inserted_on"),
-        )
+def incremental_daily_runs(spark, tables_dir):
+    """The facts that one run per load date ends with."""
+    return replay.replayed_facts(raw_tables(spark, tables_dir))
+
+
+def incremental_daily_runs_log(spark, tables_dir):
+    """The log rows of one run per load date."""
+    log = replay.append_replay_log(Warehouse.fresh(spark), raw_tables(spark, tables_dir))
+    return log.select(
+        F.to_date("start_time").alias("run_date"), "layer_name", "status", "rows_processed", "rows_rejected"
     )
 
 
-def incremental_daily_runs(spark, tables_dir):
-    return daily_replay_facts(raw_tables(spark, tables_dir))
+def fact_arrival_delay(spark, tables_dir):
+    """How long each order waited for its customer or product."""
+    return replay.arrival_delays(raw_tables(spark, tables_dir))
+
+
+def dimension_change_log(spark, tables_dir):
+    """Every change of a customer's or product's attributes, with its date."""
+    raw = raw_tables(spark, tables_dir)
+    return union_all([replay.attribute_changes(raw[e.name], e) for e in (CUSTOMERS, PRODUCTS)])
+
+
+# ---- previews --------------------------------------------------------------------------
+PREVIEWED = {
+    "dim_customer": ("customer_key", "customer_id", "customer_name", "region", "updated_at"),
+    "dim_product": ("product_key", "product_id", "product_name", "category", "updated_at"),
+    "fact_order": (
+        "order_id", "customer_key", "product_key", "order_date", "quantity", "sales_amount", "load_timestamp"
+    ),
+    "rejected_records": REJECT_SCHEMA.fieldNames(),
+}
+
+
+def core_and_reject_previews(spark, tables_dir):
+    """A few rows of each core table and of the rejected records, as JSON."""
+    wh, _ = _one_run(spark, tables_dir)
+    tables = {
+        "dim_customer": wh.dimension(CUSTOMERS).limit(10),
+        "dim_product": wh.dimension(PRODUCTS).limit(10),
+        "fact_order": committed_facts(wh).limit(10),
+        "rejected_records": wh.read_committed(REJECTS_TABLE, REJECT_SCHEMA).limit(15),
+    }
+    return union_all(
+        [
+            rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*PREVIEWED[name])).alias("row_data"))
+            for name, rows in tables.items()
+        ]
+    )

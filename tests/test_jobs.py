@@ -3,17 +3,25 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.jobs import SteppingClock, StepFailed, load_core, load_staging, run_pipeline
+from starloom.plans.jobs import (
+    SteppingClock,
+    StepFailed,
+    load_core,
+    load_staging,
+    raw_batches,
+    rows_of_batches,
+    run_pipeline,
+)
+from starloom.plans.replay import arrival_delays, attribute_changes, replay_log, replayed_facts
 from starloom.plans.scenarios import (
     committed_facts,
-    daily_replay_facts,
     integrity_checks,
     replay_by_load_day,
     report_of,
     staged_of,
 )
-from starloom.sources.tables import REJECTS_TABLE, Warehouse
-from starloom.specs import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, REJECT_SCHEMA
+from starloom.sources.tables import BATCHES_TABLE, REJECTS_TABLE, Warehouse
+from starloom.specs import BATCH_SCHEMA, CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, REJECT_SCHEMA
 
 D1, D2, D3 = datetime(2024, 1, 1, 5), datetime(2024, 1, 2, 5), datetime(2024, 1, 3, 5)
 
@@ -116,14 +124,61 @@ def test_per_day_runs_match_the_set_based_replay(spark, raw):
         core = run.results[-1]
         for r in wh.read_runs("fact_order", committed_facts(wh).schema, [core.run_id]).collect():
             inserted[int(r.order_id)] = n
-    expected = {int(r.order_id): (days[r.inserted_on], r) for r in daily_replay_facts(raw).collect()}
+    expected = {int(r.order_id): (days[r.inserted_on], r) for r in replayed_facts(raw).collect()}
     assert inserted == {k: v[0] for k, v in expected.items()}
     facts = _facts(wh)
     assert int(facts[102].quantity) == 1  # the first staged version wins across runs
     assert int(expected[102][1].quantity) == 1
     dim = {int(r.customer_id): (r.customer_key, r.region) for r in wh.dimension(CUSTOMERS).collect()}
     assert dim[1][1] == "WEST"  # WEST -> NORTH -> WEST
-    assert wh.log().count() == 12
+    logged = [[(r.layer_name, r.rows_processed, r.rows_rejected) for r in run.results] for run in runs]
+    replayed = {}
+    for r in replay_log(raw).collect():
+        replayed.setdefault(r.start_time, set()).add((r.layer_name, r.rows_processed, r.rows_rejected))
+    assert [replayed[day] for day in sorted(replayed)] == [set(rows) for rows in logged]
+
+
+def test_delays_and_changes_of_daily_runs(raw):
+    delays = {int(r.order_id): (r.delay_days, r.waited_for) for r in arrival_delays(raw).collect()}
+    assert delays == {100: (0, None), 101: (1, "customer"), 102: (0, None), 103: (None, "customer"), 105: (0, None), 107: (0, None)}
+    changes = attribute_changes(raw["customers"], CUSTOMERS).orderBy("staged_on").collect()
+    assert [(int(r.natural_id), r.attribute, r.old_value, r.new_value, r.staged_on) for r in changes] == [
+        (1, "region", "WEST", "NORTH", D2.date()),
+        (1, "region", "NORTH", "WEST", D3.date()),
+    ]
+
+
+def test_a_later_file_with_a_known_load_time_is_loaded(spark, raw):
+    """A batch is a file with its load time, so the second file is new."""
+    wh = Warehouse.fresh(spark)
+    load_staging(wh, ORDERS, raw["orders"], clock())
+    late = spark.createDataFrame([("200", "1", "10", "2024-01-01", "1", "5.00", "late.csv", D1)], ORDERS.raw_schema)
+    both = raw["orders"].union(late)
+    assert load_staging(wh, ORDERS, both, clock()).rows_processed == 1
+    assert load_staging(wh, ORDERS, both, clock()).rows_processed == 0
+    assert staged_of(wh, ORDERS).filter("order_id = 200").count() == 1
+
+
+def test_only_recent_files_are_scanned(spark, raw, tmp_path):
+    raw["orders"].write.parquet(f"{tmp_path}/orders")
+    landed = spark.read.parquet(f"{tmp_path}/orders")
+    batches = raw_batches(landed, ORDERS).filter(F.col("load_timestamp") > F.lit(D2).cast("timestamp_ntz"))
+    wh = Warehouse.fresh(spark)
+    wh.write_run(batches, BATCHES_TABLE, "a")
+    rows = rows_of_batches(landed, wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, ["a"]))
+    assert rows.count() == 2
+    assert "GreaterThanOrEqual(load_timestamp,2024-01-03T05:00)" in rows._jdf.queryExecution().toString()
+
+
+def test_long_errors_are_logged_whole(spark, raw):
+    wh, text = Warehouse.fresh(spark), "x" * 5000
+
+    def fail():
+        raise ValueError(text)
+
+    with pytest.raises(StepFailed):
+        load_core(wh, clock(), after_dimensions=fail)
+    assert wh.log().filter("status = 'FAILED'").first().error_message == text
 
 
 def test_region_revert_keeps_key(spark, raw):
