@@ -29,8 +29,7 @@ from starloom.llm.storage import store
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8192
 SHARD_POSTINGS = 1 << 22
-BLOCK_DOCUMENTS = 64
-BLOCKS_AT_ONCE = 16
+BLOCK_DOCUMENTS = 256
 QUERY_TERMS = 1 << 20
 WORDS = re.compile(rb"[a-z0-9\x80-\xff]+")
 #: Packed columns of a shard and their types.
@@ -133,7 +132,8 @@ class BlockMaxShard:
     """A shard with each posting's contribution and each term's best per block."""
 
     def __init__(self, shard: dict[str, np.ndarray], mean_length: float):
-        self.ids, self.terms, self.documents = shard["ids"], shard["terms"], shard["documents"]
+        self.ids, self.terms, self.starts = (shard[n] for n in ("ids", "terms", "starts"))
+        self.documents = shard["documents"].astype(np.intp)
         counts, lengths = shard["counts"].astype(float), shard["lengths"][self.documents]
         self.parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
         blocks = self.documents // BLOCK_DOCUMENTS
@@ -162,24 +162,35 @@ class BlockMaxShard:
         # Sums in another order may differ in the last digits.
         margin = 1 + 1e-9
         bound = margin * np.bincount(self.entry_blocks[entries], weight * self.entry_best[entries], self.blocks)
-        order = np.argsort(-bound, kind="stable")
-        for start in range(0, self.blocks, BLOCKS_AT_ONCE):
-            chosen = order[start : start + BLOCKS_AT_ONCE]
-            chosen = chosen[(bound[chosen] >= scores[-1]) & (bound[chosen] > 0)]
-            if not len(chosen):
-                break
+        best_first = np.argsort(-bound, kind="stable")
+        # The most promising blocks raise the bar for the others.
+        for blocks in np.split(best_first, [-(-self.blocks // 16)]):
             wanted = np.zeros(self.blocks, bool)
-            wanted[chosen] = True
+            wanted[blocks] = (bound[blocks] >= scores[-1]) & (bound[blocks] > 0)
+            if wanted.any():
+                scores, ids = self._taken_in(at, weights, entries, weight, wanted, scores, ids)
+        return scores, ids
+
+    def _taken_in(self, at, weights, entries, weight, wanted, scores, ids) -> tuple[np.ndarray, np.ndarray]:
+        """The best documents with those of the wanted blocks taken in."""
+        if 4 * wanted.sum() > self.blocks:
+            # Whole lists are faster to read than most of their pieces.
+            sizes = self.starts[at + 1] - self.starts[at]
+            lists = [slice(a, b) for a, b in zip(self.starts[at].tolist(), self.starts[at + 1].tolist())]
+            documents = np.concatenate([self.documents[own] for own in lists])
+            gained = np.concatenate([self.parts[own] for own in lists]) * np.repeat(weights, sizes)
+        else:
             inside = wanted[self.entry_blocks[entries]]
             a, b = self.entry_starts[entries[inside]], self.entry_starts[entries[inside] + 1]
             postings = _spans(a, b)
-            gained = np.repeat(weight[inside], b - a) * self.parts[postings]
-            total = np.bincount(self.documents[postings], gained, len(self.ids))
-            better = np.flatnonzero((total >= scores[-1]) & (total > 0))
-            scores, ids = np.concatenate([scores, total[better]]), np.concatenate([ids, self.ids[better]])
-            best = np.lexsort((ids, -scores))[: len(scores) - len(better)]
-            scores, ids = scores[best], ids[best]
-        return scores, ids
+            documents, gained = self.documents[postings], np.repeat(weight[inside], b - a) * self.parts[postings]
+        total = np.bincount(documents, gained, len(self.ids))
+        better = np.flatnonzero((total >= scores[-1]) & (total > 0))
+        better = better[wanted[better // BLOCK_DOCUMENTS]]
+        wanted_results = len(scores)
+        scores, ids = np.concatenate([scores, total[better]]), np.concatenate([ids, self.ids[better]])
+        best = np.lexsort((ids, -scores))[:wanted_results]
+        return scores[best], ids[best]
 
 
 def _searched(queries, k: int, mean_length: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
