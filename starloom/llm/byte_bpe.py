@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -195,7 +195,7 @@ def decode(ids: Column, rank_file: str) -> Column:
     @F.arrow_udf(BinaryType())
     def of_batch(arrays: pa.Array) -> pa.Array:
         tokens = PieceIds.of(rank_file).vocabulary.table.take(arrays.flatten())
-        sizes = np.append(0, pa.compute.fill_null(pa.compute.list_value_length(arrays), 0).to_numpy())
+        sizes = np.append(0, pc.fill_null(pc.list_value_length(arrays), 0).to_numpy())
         # The tokens of a row lie end to end already; only the borders change.
         ends = np.frombuffer(tokens.buffers()[1], "<i4")[np.cumsum(sizes)]
         return pa.BinaryArray.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(ends), tokens.buffers()[2]])

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -240,12 +241,12 @@ def _scored(chunks: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of a chunk's texts from the answers to its keys."""
     tables = {}
     for kind in (GRAMS, WORDS):
-        own = answers.filter(pa.compute.equal(answers["kind"], kind))
+        own = answers.filter(pc.equal(answers["kind"], kind))
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in own["keys"].to_pylist()])
         values = np.concatenate([np.frombuffer(v, "<f4") for v in own["values"].to_pylist()])
         order = np.argsort(keys)
         tables[kind] = keys[order], values[order].astype(float)
-    known, total = (pa.compute.sum(answers[c]).as_py() for c in ("known", "total"))
+    known, total = (pc.sum(answers[c]).as_py() for c in ("known", "total"))
     (chunk,) = chunks.to_pylist()
     columns: list[list[np.ndarray]] = [[], [], [], []]
     for texts, _, body in _slices(chunk):
