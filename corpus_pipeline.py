@@ -21,7 +21,7 @@ from starloom.llm.packing import pack
 from starloom.llm.quality import fit_quality, score_quality
 from starloom.llm.queries import END_ID, TOXIC_FROM, read, tokenizer_file
 from starloom.llm.simhash import drop_near_duplicates
-from starloom.llm.storage import store
+from starloom.llm.storage import limit_batches, store
 from starloom.llm.toxicity import learn_lexicon, score_toxicity
 
 
@@ -44,17 +44,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share;
     ``n_chars`` follows the text."""
+    limit_batches(spark)
     cleaned = drop_repeated_lines(docs, min_documents=10)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that SimHash fingerprints link."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of documents in sequences of 4096 tokens, with their ids."""
+    limit_batches(spark)
     return pack(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType
 from starloom.llm.storage import store
 
 CACHED_WORDS = 1 << 20
+WORDS_AT_ONCE = 1 << 12
 
 
 class WordTokens:
@@ -51,11 +52,15 @@ class WordTokens:
         return cls.loaded[tokenizer_file]
 
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, found))
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.words.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(some, found))
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        # The tokenizer ignores case but for the names of special tokens.
+        words = (data if b"<|" in data else data.lower()).split()
         if unknown := set(words).difference(self.words):
             if len(self.words) > CACHED_WORDS:
                 self.words.clear()

@@ -18,6 +18,7 @@ from starloom.llm.licenses import find_licenses
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.packing import ids_crc32, pack
 from starloom.llm.quality import fit_quality, score_quality
+from starloom.llm.storage import limit_batches
 from starloom.llm.toxicity import learn_lexicon, score_toxicity
 from starloom.llm.vector_search import nearest_neighbours
 
@@ -37,6 +38,8 @@ def held_out(folds: int, fold: int = 2) -> Column:
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder, for operators that run Python on its texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -5,11 +5,21 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.tables import scratch_root
 
 
+#: Rows that Spark hands to a Python worker at once.
+TEXTS_AT_ONCE = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python a thousand at a time.  Spark's ten
+    thousand suit short rows; with texts they take up most of a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A DataFrame written as Parquet to the shared folder.
