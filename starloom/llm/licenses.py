@@ -14,6 +14,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _free_software(name: str, version: str) -> list[str]:
+    """Forms of the sentence that puts a work under a GNU licence."""
+    return [
+        f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        for work in ("program", "library")
+        for mark in (":", ";")
+    ]
+
+
+def _notices(name: str, *identifiers: str) -> list[str]:
+    """Short notices that name a licence, and its SPDX identifiers."""
+    return [
+        f"Licensed under the {name}.",
+        f"This work is licensed under the {name}.",
+        *(f"SPDX-License-Identifier: {i}" for i in identifiers),
+    ]
+
+
 #: Sentences of public licences and of the notices that name them, by
 #: identifier, as far as the first full stop before a space.
 SENTENCES = {
@@ -76,6 +95,42 @@ SENTENCES = {
         "SPDX-License-Identifier: GPL-2.0-only",
         "SPDX-License-Identifier: GPL-2.0-or-later",
     ],
+    "lgpl-2-free": _free_software("GNU Library General Public License", "2"),
+    "lgpl-2.1-free": _free_software("GNU Lesser General Public License", "2.1"),
+    "lgpl-2.1-notice": _notices(
+        "GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"
+    ),
+    "lgpl-3-free": _free_software("GNU Lesser General Public License", "3"),
+    "lgpl-3-notice": _notices(
+        "GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"
+    ),
+    "lgpl-title": ["GNU Lesser General Public License"],
+    "lgpl-2.1-version": ["Version 2.1, February 1999"],
+    "lgpl-3-version": ["Version 3, 29 June 2007"],
+    "agpl-free": _free_software("GNU Affero General Public License", "3"),
+    "agpl-notice": _notices(
+        "GNU Affero General Public License, version 3", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"
+    ),
+    "agpl-title": ["GNU Affero General Public License"],
+    "agpl-version": ["Version 3, 19 November 2007"],
+    "epl-1-notice": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+        *_notices("Eclipse Public License, version 1.0", "EPL-1.0"),
+    ],
+    "epl-1-title": ["Eclipse Public License - v 1.0"],
+    "epl-2-notice": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-2.0/",
+        *_notices("Eclipse Public License, version 2.0", "EPL-2.0"),
+    ],
+    "epl-2-title": ["Eclipse Public License - v 2.0"],
+    "epl-terms": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v."
+    ],
+    "epl-2-place": [
+        "2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
+        "2.0 which is available at https://www.eclipse.org/legal/epl-2.0.",
+    ],
     "mpl-notice": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -92,8 +147,26 @@ SENTENCES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nd-notice": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa-notice": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd-notice": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
     "cc0-notice": ["Licensed under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"],
     "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
+    "boost-notice": ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"],
+    "zlib-grant": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"
+    ],
+    "zlib-notice": ["Licensed under the zlib License.", "SPDX-License-Identifier: Zlib"],
+    "rights-reserved": ["All rights reserved."],
 }
 
 #: Licence rules by family.  In a family the first rule found wins, so that a
@@ -110,12 +183,32 @@ RULES = [
     [("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-title", "apache-version"])],
     [("GPL-3.0", ["gpl-free"]), ("GPL-3.0", ["gpl-3-notice"])],
     [("GPL-2.0", ["gpl-2-free"]), ("GPL-2.0", ["gpl-2-notice"])],
+    [("LGPL-2.0", ["lgpl-2-free"])],
+    [
+        ("LGPL-2.1", ["lgpl-2.1-free"]),
+        ("LGPL-2.1", ["lgpl-2.1-notice"]),
+        ("LGPL-2.1", ["lgpl-title", "lgpl-2.1-version"]),
+    ],
+    [
+        ("LGPL-3.0", ["lgpl-3-free"]),
+        ("LGPL-3.0", ["lgpl-3-notice"]),
+        ("LGPL-3.0", ["lgpl-title", "lgpl-3-version"]),
+    ],
+    [("AGPL-3.0", ["agpl-free"]), ("AGPL-3.0", ["agpl-notice"]), ("AGPL-3.0", ["agpl-title", "agpl-version"])],
+    [("EPL-1.0", ["epl-1-notice"]), ("EPL-1.0", ["epl-1-title"])],
+    [("EPL-2.0", ["epl-2-notice"]), ("EPL-2.0", ["epl-terms", "epl-2-place"]), ("EPL-2.0", ["epl-2-title"])],
     [("MPL-2.0", ["mpl-notice"])],
     [("CC-BY-4.0", ["cc-by-notice"])],
     [("CC-BY-SA-4.0", ["cc-by-sa-notice"])],
     [("CC-BY-NC-4.0", ["cc-by-nc-notice"])],
+    [("CC-BY-ND-4.0", ["cc-by-nd-notice"])],
+    [("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-notice"])],
+    [("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-notice"])],
     [("CC0-1.0", ["cc0-notice"])],
     [("Unlicense", ["unlicense-grant"])],
+    [("BSL-1.0", ["boost-notice"])],
+    [("Zlib", ["zlib-grant"]), ("Zlib", ["zlib-notice"])],
+    [("All-Rights-Reserved", ["rights-reserved"])],
 ]
 
 
@@ -157,7 +250,8 @@ def find_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     A sentence may stand on a line of its own without a closing mark, or run
     over several lines; those found only in the first way come last in
-    ``license_sentences``, each identifier once.  Null and empty texts and
+    ``license_sentences``, each identifier once.  A notice that reserves all
+    rights counts as a licence of its own, also beside another.  Null and empty texts and
     texts without known sentences get empty arrays.  Columns that have the
     names of the new ones are replaced."""
     text = normalised(F.coalesce(F.col(text_column), F.lit("")))

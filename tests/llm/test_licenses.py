@@ -28,6 +28,27 @@ BSD_NAMES = """# 3. Neither the name of the copyright holder nor the names of it
 #    may be used to endorse or promote products derived from this software
 #    without specific prior written permission.
 """
+LGPL = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+"""
+AGPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Affero General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+EPL = """/* Copyright (c) 2019 Somebody
+ *
+ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License {}
+ * which is available at https://www.eclipse.org/legal/epl-2.0{}
+ */
+"""
+ZLIB = """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+"""
 CASES = [
     (None, []),
     ("", []),
@@ -43,6 +64,21 @@ CASES = [
     ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
     ("Licensed under CC BY-NC 4.0.\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0", "CC-BY-NC-4.0"]),
     ("filler words. " * 50_000 + "Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("The end.\nAll rights reserved.\n", ["All-Rights-Reserved"]),
+    ("Copyright 2020 Somebody Ltd. All Rights Reserved", ["All-Rights-Reserved"]),
+    ("All rights reserved.\nReleased under the MIT License.", ["MIT", "All-Rights-Reserved"]),
+    ("She said that all rights reserved for members had lapsed.", []),
+    (LGPL, ["LGPL-2.1"]),
+    ("   GNU LESSER GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright", ["LGPL-3.0"]),
+    (AGPL, ["AGPL-3.0"]),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
+    (EPL.format("2.0", "/"), ["EPL-2.0"]),
+    (EPL.format("v. 2.0", "."), ["EPL-2.0"]),
+    ("Eclipse Public License - v 1.0\n\nTHE ACCOMPANYING PROGRAM", ["EPL-1.0"]),
+    (ZLIB, ["Zlib"]),
+    ("Distributed under the Boost Software License, Version 1.0.\n(See file)", ["BSL-1.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY-NC-ND 4.0. Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0", "CC-BY-NC-ND-4.0"]),
 ]
 
 
