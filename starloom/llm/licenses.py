@@ -9,7 +9,7 @@ expression, so a scan reads each document once and moves nothing.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,8 +169,9 @@ SENTENCES = {
     "rights-reserved": ["All rights reserved."],
 }
 
-#: Licence rules by family.  In a family the first rule found wins, so that a
-#: licence that adds sentences to another comes before it.
+#: Licence rules by family.  In a family each rule takes the sentences it
+#: matches from the rules after it, so that a licence that adds sentences to
+#: another comes before it.
 RULES = [
     [("MIT", ["mit-grant", "mit-condition"]), ("MIT", ["mit-notice"]), ("MIT", ["mit-title"])],
     [("ISC", ["isc-grant"]), ("ISC", ["isc-notice"])],
@@ -213,6 +214,12 @@ RULES = [
 
 
 LAST_MARK = r"[.:!?]+$"
+#: The holder's name in the sentence that protects it, in normalised text.
+HOLDER = (
+    r"(?s)neither\s+the\s+names?\s+of\s(?:(?!\n ?\n).){1,300}?\s"
+    r"nor\s+the\s+names?\s+of\s+(?:(?:its|their|any|other|the)\s+)*contributors\b"
+)
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 
 
 def normalised(text: Column) -> Column:
@@ -220,11 +227,12 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.:!?\n]+", " ")
 
 
-def sentence_ids(text: Column, line_end: str) -> Column:
+def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of normalised text, in order.
 
     Sentences end at a closing mark before white space, at a colon before a
-    line break and where ``line_end`` matches; other line breaks are spaces."""
+    line break and at an empty line; other line breaks are spaces.  Where that
+    gives no known sentence, each line is looked up as one."""
     known = F.create_map(
         *(
             part
@@ -233,46 +241,59 @@ def sentence_ids(text: Column, line_end: str) -> Column:
             for part in (F.regexp_replace(F.trim(normalised(F.lit(sentence))), LAST_MARK, ""), F.lit(identifier))
         )
     )
-    parts = F.split(text, rf"[.!?]+(?=[ \n]|$)|: ?(?:\n|$)|{line_end}")
-    found = F.transform(parts, lambda part: known[F.trim(F.regexp_replace(part, r" ?\n ?", " "))])
-    return F.array_compact(found)
 
+    def found(part: Column) -> Column:
+        whole = known[F.trim(F.regexp_replace(part, r" ?\n ?", " "))]
+        lines = F.transform(F.split(part, r"\n"), lambda line: known[F.trim(line)])
+        return F.when(whole.isNotNull(), F.array(whole)).when(part.contains("\n"), lines)
 
-def _met(rule: list[str], *sequences: Column) -> Column:
-    """Whether one of the sequences has the rule's identifiers in order."""
-    pattern = f"% {' % '.join(rule)} %"
-    return reduce(Column.__or__, (F.concat(F.lit(" "), F.array_join(s, "  "), F.lit(" ")).like(pattern) for s in sequences))
+    parts = F.split(text, r"[.!?]+(?=[ \n]|$)|: ?(?:\n|$)|\n ?\n")
+    return F.array_compact(F.flatten(F.array_compact(F.transform(parts, found))))
+
+
+def _stated(sentences: Column) -> Column:
+    """Identifiers as text, last first, each between two spaces of its own."""
+    return F.concat(F.lit(" "), F.array_join(F.reverse(sentences), "  "), F.lit(" "))
+
+
+def _pattern(rule: list[str]) -> str:
+    """Matches a rule's identifiers in stated sentences, with what stands
+    between them as groups.  Going backwards from the last identifier takes
+    the nearest of the others, so that notices one after the other stay apart."""
+    last, *others = (f" {re.escape(identifier)} " for identifier in reversed(rule))
+    return last + "".join(f"(?>(.*?){identifier})" for identifier in others)
+
+
+def _licenses(stated: Column) -> Column:
+    """The licences whose rules the stated sentences meet, each once."""
+    names = []
+    for family in RULES:
+        left = stated
+        for name, rule in family:
+            pattern = _pattern(rule)
+            names.append(F.when(left.rlike(pattern), F.lit(name)))
+            left = F.regexp_replace(left, pattern, "".join(f"${i}" for i in range(1, len(rule))))
+    return F.array_distinct(F.array_compact(F.array(*names)))
 
 
 def find_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with ``license_sentences``, the identifiers of the known
-    sentences, and ``licenses``, the licences whose rules they meet.
+    sentences in the order of the text, each once, and ``licenses``, the
+    licences whose rules they meet.
 
     A sentence may stand on a line of its own without a closing mark, or run
-    over several lines; those found only in the first way come last in
-    ``license_sentences``, each identifier once.  A notice that reserves all
-    rights counts as a licence of its own, also beside another.  Null and empty texts and
-    texts without known sentences get empty arrays.  Columns that have the
-    names of the new ones are replaced."""
+    over several lines, and may name any copyright holder.  A notice that
+    reserves all rights counts as a licence of its own, also beside another.
+    Null and empty texts and texts without known sentences get empty arrays.
+    Columns that have the names of the new ones are replaced."""
     text = normalised(F.coalesce(F.col(text_column), F.lit("")))
-    by_line, over_lines = F.col("_found.by_line"), F.col("_found.over_lines")
-    licenses = [
-        reduce(lambda case, rule: case.when(_met(rule[1], over_lines, by_line), rule[0]), family, F)
-        for family in RULES
-    ]
     new = ("license_sentences", "licenses")
     return (
-        docs.withColumn("_text", text)
-        .withColumn(
-            "_found",
-            F.struct(
-                sentence_ids(F.col("_text"), r"\n").alias("by_line"),
-                sentence_ids(F.col("_text"), r"\n ?\n").alias("over_lines"),
-            ),
-        )
+        docs.withColumn("_found", sentence_ids(F.regexp_replace(text, HOLDER, ANY_HOLDER)))
+        .withColumn("_stated", _stated(F.col("_found")))
         .select(
             *(c for c in docs.columns if c not in new),
-            F.array_union(over_lines, by_line).alias("license_sentences"),
-            F.array_compact(F.array(*licenses)).alias("licenses"),
+            F.array_distinct("_found").alias("license_sentences"),
+            _licenses(F.col("_stated")).alias("licenses"),
         )
     )

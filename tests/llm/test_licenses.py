@@ -61,6 +61,12 @@ CASES = [
     (BSD_2, ["BSD-2-Clause"]),
     (BSD_2 + BSD_NAMES, ["BSD-3-Clause"]),
     (BSD_NAMES + BSD_2, ["BSD-2-Clause"]),
+    (BSD_2 + BSD_NAMES.replace("the copyright holder", "Google Inc."), ["BSD-3-Clause"]),
+    (BSD_2 + BSD_NAMES.replace("the copyright holder", "Some. Company,\n#    Ltd.") + "# THIS SOFTWARE IS", ["BSD-3-Clause"]),
+    (BSD_2 + BSD_NAMES.replace("its contributors", "other contributors"), ["BSD-3-Clause"]),
+    (BSD_2 + "\n" + BSD_2 + BSD_NAMES, ["BSD-3-Clause", "BSD-2-Clause"]),
+    (BSD_2 + BSD_NAMES + "\n" + BSD_2, ["BSD-3-Clause", "BSD-2-Clause"]),
+    (BSD_2 + BSD_NAMES + "\n" + BSD_2 + BSD_NAMES, ["BSD-3-Clause"]),
     ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
     ("Licensed under CC BY-NC 4.0.\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0", "CC-BY-NC-4.0"]),
     ("filler words. " * 50_000 + "Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
