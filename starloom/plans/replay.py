@@ -16,7 +16,8 @@ from starloom.operators.audit import union_all
 from starloom.operators.dimensional import dimension_join
 from starloom.operators.incremental import latest_per_key
 from starloom.operators.quality import VALID_FLAG, clean, validate
-from starloom.sources.tables import LOG_TABLE, Warehouse
+from starloom.plans.jobs import raw_batches
+from starloom.sources.tables import BATCHES_TABLE, LOG_TABLE, Warehouse
 from starloom.specs import CORE_LAYER, CUSTOMERS, ENTITIES, LOG_SCHEMA, ORDERS, PRODUCTS, EntitySpec
 
 
@@ -104,6 +105,25 @@ def attribute_changes(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
+def step_id(run_date: Column, layer: Column) -> Column:
+    """The id under which a run's load of a layer is logged."""
+    return F.concat_ws("-", F.lit("replay"), run_date, layer)
+
+
+def replay_batches(raw: dict[str, DataFrame]) -> DataFrame:
+    """The ingest batches that the runs consume, each with the ``run_id`` of
+    the staging load that does.  A batch has one load time, so exactly one run
+    finds it new."""
+    return union_all(
+        [
+            raw_batches(raw[e.name], e)
+            .filter("load_timestamp is not null")
+            .withColumn("run_id", step_id(load_date(), F.lit(e.layer_name)))
+            for e in ENTITIES
+        ]
+    )
+
+
 def replay_log(raw: dict[str, DataFrame]) -> DataFrame:
     """The four log rows of every run, in the columns of the run log.  A run
     has a row for each layer, with 0 where it had nothing to do; its times are
@@ -131,7 +151,7 @@ def replay_log(raw: dict[str, DataFrame]) -> DataFrame:
         runs.select("run_date", F.explode(layers).alias("layer_name"))
         .join(counted, ["run_date", "layer_name"], "left")
         .select(
-            F.concat_ws("-", F.lit("replay"), "run_date", "layer_name").alias("run_id"),
+            step_id(F.col("run_date"), F.col("layer_name")).alias("run_id"),
             "layer_name",
             F.lit("SUCCESS").alias("status"),
             F.coalesce("rows_processed", F.lit(0)).alias("rows_processed"),
@@ -148,3 +168,11 @@ def append_replay_log(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
     return what the log then holds of them."""
     wh.write_run(replay_log(raw), LOG_TABLE, "replay")
     return wh.read_runs(LOG_TABLE, LOG_SCHEMA, ["replay"])
+
+
+def record_replay(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
+    """Write what all runs record, their consumed batches and then their log
+    rows, in one write each, and return the facts that they end with."""
+    wh.write_run(replay_batches(raw), BATCHES_TABLE, "replay")
+    append_replay_log(wh, raw)
+    return replayed_facts(raw)

@@ -310,8 +310,9 @@ def replay_by_load_day(wh: Warehouse, raw: dict[str, DataFrame], clock=system_cl
 
 
 def incremental_daily_runs(spark, tables_dir):
-    """The facts that one run per load date ends with."""
-    return replay.replayed_facts(raw_tables(spark, tables_dir))
+    """The facts that one run per load date ends with; the batches and log rows
+    of every run go to a new warehouse."""
+    return replay.record_replay(Warehouse.fresh(spark), raw_tables(spark, tables_dir))
 
 
 def incremental_daily_runs_log(spark, tables_dir):

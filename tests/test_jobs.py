@@ -2,6 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.plans.jobs import (
     SteppingClock,
@@ -15,13 +16,14 @@ from starloom.plans.jobs import (
 from starloom.plans.replay import arrival_delays, attribute_changes, replay_log, replayed_facts
 from starloom.plans.scenarios import (
     committed_facts,
+    incremental_daily_runs,
     integrity_checks,
     replay_by_load_day,
     report_of,
     staged_of,
 )
-from starloom.sources.tables import BATCHES_TABLE, REJECTS_TABLE, Warehouse
-from starloom.specs import BATCH_SCHEMA, CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, REJECT_SCHEMA
+from starloom.sources.tables import BATCHES_TABLE, LOG_TABLE, REJECTS_TABLE, Warehouse
+from starloom.specs import BATCH_SCHEMA, CUSTOMERS, ENTITIES, LOG_SCHEMA, ORDERS, PRODUCTS, REJECT_SCHEMA
 
 D1, D2, D3 = datetime(2024, 1, 1, 5), datetime(2024, 1, 2, 5), datetime(2024, 1, 3, 5)
 
@@ -138,6 +140,26 @@ def test_per_day_runs_match_the_set_based_replay(spark, raw):
     assert [replayed[day] for day in sorted(replayed)] == [set(rows) for rows in logged]
 
 
+def test_replayed_runs_record_their_batches_and_log_rows(spark, raw, tmp_path, monkeypatch):
+    for name, rows in raw.items():
+        rows.write.parquet(f"{tmp_path}/{name}_raw.parquet")
+    wh = Warehouse.fresh(spark)
+    monkeypatch.setattr(Warehouse, "fresh", lambda spark: wh)
+    assert incremental_daily_runs(spark, str(tmp_path)).count() == 5
+    log = {r.run_id: r for r in wh.read_runs(LOG_TABLE, LOG_SCHEMA, ["replay"]).collect()}
+    layers = {"CUSTOMERS_STAGING", "PRODUCTS_STAGING", "ORDERS_STAGING", "CORE"}
+    assert {(r.start_time.date(), r.layer_name) for r in log.values()} == {(d.date(), x) for d in (D1, D2, D3) for x in layers}
+    assert len(log) == 12 and sum(r.rows_processed for r in log.values() if r.layer_name == "CORE") == 5
+    with_run = StructType([*BATCH_SCHEMA, StructField("run_id", StringType())])
+    batches = wh.read_runs(BATCHES_TABLE, with_run, ["replay"]).collect()
+    assert sorted((r.file_name, r.load_timestamp) for r in batches) == [
+        (f"{feed}{n}.csv", day) for feed, days in (("c", 3), ("o", 3), ("p", 2)) for n, day in enumerate((D1, D2, D3)[:days], 1)
+    ]
+    for r in batches:
+        step = log[r.run_id]
+        assert (step.layer_name, step.start_time.date()) == (f"{r.entity.upper()}_STAGING", r.load_timestamp.date())
+
+
 def test_delays_and_changes_of_daily_runs(raw):
     delays = {int(r.order_id): (r.delay_days, r.waited_for) for r in arrival_delays(raw).collect()}
     assert delays == {100: (0, None), 101: (1, "customer"), 102: (0, None), 103: (None, "customer"), 105: (0, None), 107: (0, None)}
