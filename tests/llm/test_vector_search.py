@@ -1,6 +1,6 @@
 import numpy as np
 
-from starloom.llm.vector_search import hilbert_keys, nearest_neighbours
+from starloom.llm.vector_search import LEAST_RANGE, RANGES, hilbert_keys, nearest_neighbours
 
 RNG = np.random.default_rng(6)
 SCHEMA = "vec_id bigint, embedding array<float>, distance string"
@@ -28,6 +28,12 @@ def searched(spark, rows, k=10):
     return found
 
 
+def recall(spark, rows):
+    """Share of the ten nearest vectors that the search finds."""
+    got, expected = searched(spark, rows), brute_force(rows, 10)
+    return np.mean([len({i for i, _ in got[q]} & {i for i, _ in found}) / 10 for q, found in expected.items()])
+
+
 def test_curve_visits_neighbouring_cells():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(grid, 3)
@@ -52,6 +58,11 @@ def test_recall_over_many_rows(spark):
     centres = RNG.normal(size=(30, 48))
     spread = [(centres[i % 30] * (i % 2) + RNG.normal(size=48)).tolist() for i in range(12_000)]
     rows = [(i, v, None) for i, v in enumerate(spread)]
-    got, expected = searched(spark, rows), brute_force(rows, 10)
-    share = np.mean([len({i for i, _ in got[q]} & {i for i, _ in found}) / 10 for q, found in expected.items()])
-    assert share >= 0.9
+    assert recall(spark, rows) >= 0.9
+
+
+def test_recall_with_all_ranges_in_use(spark):
+    """From 64 ranges on, a query meets the smallest share of the vectors."""
+    count = RANGES * LEAST_RANGE + 1_616
+    rows = [(i, v, None) for i, v in enumerate(RNG.normal(size=(count, 64)).tolist())]
+    assert recall(spark, rows) >= 0.9
