@@ -29,10 +29,13 @@ from starloom.plans.jobs import (
 from starloom.plans.queries import SPLIT_TIME, raw_tables
 from starloom.sources.tables import (
     FACT_TABLE,
+    LOG_TABLE,
     REJECTS_TABLE,
+    VERSIONS_TABLE,
     Warehouse,
 )
 from starloom.specs import (
+    CORE_LAYER,
     CUSTOMERS,
     ENTITIES,
     FACT_SCHEMA,
@@ -75,6 +78,26 @@ def report_of(wh: Warehouse) -> DataFrame:
     return sales_report(committed_facts(wh), wh.dimension(CUSTOMERS), wh.dimension(PRODUCTS))
 
 
+def create_report_view(wh: Warehouse, name: str = "sales_report") -> None:
+    """Name the sales report of a loaded warehouse in the session.  The view
+    finds the committed facts and dimension snapshots whenever it is read, so
+    it also shows what later runs load."""
+    files = lambda table: f"parquet.`{wh.path(table)}`"
+    current = lambda table: (
+        f"(SELECT * FROM {files(table)} WHERE run_id = (SELECT max_by(snapshot_run_id, version)"
+        f" FROM {files(VERSIONS_TABLE)} WHERE table_name = '{table}'))"
+    )
+    committed = f"SELECT run_id FROM {files(LOG_TABLE)} WHERE status = 'SUCCESS' AND layer_name = '{CORE_LAYER}'"
+    wh.spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        SELECT f.order_id, f.order_date, c.customer_id, c.customer_name, c.region,
+               p.product_id, p.product_name, p.category, f.quantity, f.sales_amount
+        FROM (SELECT * FROM {files(FACT_TABLE)} WHERE run_id IN ({committed})) f
+        JOIN {current(CUSTOMERS.dimension.table)} c ON f.customer_key = c.customer_key
+        JOIN {current(PRODUCTS.dimension.table)} p ON f.product_key = p.product_key"""
+    )
+
+
 def staged_of(wh: Warehouse, spec: EntitySpec) -> DataFrame:
     return wh.read_committed(spec.staging_table, spec.staged_schema)
 
@@ -87,6 +110,7 @@ def daily_run_end_to_end(spark, tables_dir):
 
 def sales_report_query(spark, tables_dir):
     wh, _ = _one_run(spark, tables_dir)
+    create_report_view(wh)
     return report_of(wh)
 
 

@@ -16,6 +16,7 @@ from starloom.plans.jobs import (
 from starloom.plans.replay import arrival_delays, attribute_changes, replay_log, replayed_facts
 from starloom.plans.scenarios import (
     committed_facts,
+    create_report_view,
     incremental_daily_runs,
     integrity_checks,
     replay_by_load_day,
@@ -160,6 +161,17 @@ def test_replayed_runs_record_their_batches_and_log_rows(spark, raw, tmp_path, m
         assert (step.layer_name, step.start_time.date()) == (f"{r.entity.upper()}_STAGING", r.load_timestamp.date())
 
 
+def test_report_view_shows_later_runs(spark, raw):
+    wh = Warehouse.fresh(spark)
+    run_pipeline(wh, {name: rows.filter(F.col("load_timestamp") <= F.lit(D1)) for name, rows in raw.items()}, clock())
+    create_report_view(wh)
+    assert spark.table("sales_report").count() == 2
+    run_pipeline(wh, raw, clock())
+    shown = spark.table("sales_report")
+    assert shown.columns == report_of(wh).columns
+    assert sorted(shown.collect()) == sorted(report_of(wh).collect()) and shown.count() == 5
+
+
 def test_delays_and_changes_of_daily_runs(raw):
     delays = {int(r.order_id): (r.delay_days, r.waited_for) for r in arrival_delays(raw).collect()}
     assert delays == {100: (0, None), 101: (1, "customer"), 102: (0, None), 103: (None, "customer"), 105: (0, None), 107: (0, None)}
