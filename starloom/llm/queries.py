@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, simhash, text_search
+from starloom.llm import byte_bpe, sentence_pieces, simhash, text_search
+from starloom.llm.importance import resample
 from starloom.llm.language_model import score_texts
 from starloom.llm.licenses import find_licenses
 from starloom.llm.line_dedup import drop_repeated_lines
@@ -128,3 +129,27 @@ def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     found = text_search.search(text_search.build_index(docs), docs.where("doc_id % 100 = 0"), k=10)
     return found.select("query_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def sentence_piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of the ids and
+    of the text decoded from them, and the bytes of the text that the pieces
+    cover."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read(spark, tables_dir, "documents")
+    coded = docs.select("doc_id", sentence_pieces.encode(F.col("text"), model).alias("pieces"))
+    ids = F.col("pieces.ids")
+    return coded.select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode(ids, model), 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("pieces.ends", F.lit(-1)), F.lit(0)).alias("covered_bytes"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank in a draw
+    of a quarter of the documents that favours those most like them."""
+    drawn = resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), percent=25, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
