@@ -4,7 +4,8 @@ Among the tokens that a string of bytes can end with, exactly one ends its BPE
 encoding: the one that the encoding of the rest may stand before.  Whether two
 tokens may stand side by side follows from the merges that make them.  So
 one pass over a string finds the last token of every prefix, each from shorter
-ones, and following the table back from the end gives the encoding.  Bytes
+ones, and following the table back from the end gives the encoding.  An automaton
+lists the tokens that end at each byte.  Bytes
 appended later only lengthen the table, and an edit changes it from the edit on
 until it agrees with the old one again.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,13 +25,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
+from starloom.llm.recent import Recent
+
 #: The pattern whose matches are encoded one by one.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 1 << 19
-CACHED_PAIRS = 1 << 17
+CACHED_PIECES = 1 << 18
+CACHED_PAIRS = 1 << 18
 
 
 class Vocabulary:
@@ -72,12 +76,14 @@ class Vocabulary:
 
     @lru_cache(CACHED_PAIRS)
     def side_by_side(self, left: int, right: int, before: int | None = None) -> bool:
-        """Whether two tokens made by merging can be neighbours in an encoding,
+        """Whether two tokens can be neighbours in an encoding,
         or until the merge ``before``; -1 on the left stands for the start.
 
         Goes back through the merges on both sides of the border, latest first.
         The border stands if no two tokens that met there would have merged
         before the merge that came next; of equal merges the left one is first."""
+        if before is None and not self.made_of(right):
+            return False
         next_merge = len(self.ranks) if before is None else before
         while left >= 0:
             joined = self.ranks.get(self.tokens[left] + self.tokens[right])
@@ -92,14 +98,15 @@ class Vocabulary:
                 break
         return True
 
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``data[:end]``, given those of shorter prefixes."""
-        rank = self.ranks.get
-        for start in range(max(0, end - self.longest), end):
-            token = rank(data[start:end])
-            if token is not None and self.made_of(token) and self.side_by_side(last[start], token):
-                return token
-        raise ValueError("the vocabulary lacks a byte of the text")
+    @cached_property
+    def endings(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a string of one character per byte, in the order
+        in which they end."""
+        automaton = ahocorasick.Automaton()
+        for data, token in self.ranks.items():
+            automaton.add_word(data.decode("latin-1"), (token, len(data)))
+        automaton.make_automaton()
+        return automaton
 
 
 @dataclass
@@ -125,13 +132,21 @@ class PrefixTable:
         longest, old, moved = self.vocabulary.longest, self.last, len(new) - (stop - start)
         self.data = self.data[:start] + new + self.data[stop:]
         self.last, agreed = old[: start + 1], 0
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self.vocabulary.last_token(self.data, end, self.last))
+        last, fits = self.last, self.vocabulary.side_by_side
+        for at, (token, size) in self.vocabulary.endings.iter(self.data.decode("latin-1"), max(0, start - longest)):
+            end = at + 1
+            if end < len(last) or not fits(last[end - size], token):
+                continue
+            if end > len(last):
+                break
+            last.append(token)
             if end > start + len(new):
-                agreed = agreed + 1 if self.last[end] == old[end - moved] else 0
+                agreed = agreed + 1 if token == old[end - moved] else 0
                 if agreed > longest:
-                    self.last += old[end - moved + 1 :]
+                    last += old[end - moved + 1 :]
                     return
+        if len(last) <= len(self.data):
+            raise ValueError("the vocabulary lacks a byte of the text")
 
     def ids(self) -> list[int]:
         found, end = [], len(self.data)
@@ -141,31 +156,24 @@ class PrefixTable:
         return found[::-1]
 
 
-class PieceIds(dict):
-    """Packed 32-bit ids of the pieces of text seen so far."""
-
-    loaded: dict[str, PieceIds] = {}
+class PieceIds(Recent):
+    """Packed 32-bit ids of the pieces of text seen lately."""
 
     def __init__(self, rank_file: str):
-        super().__init__()
+        super().__init__(self.ids_of, CACHED_PIECES)
         self.vocabulary = Vocabulary(rank_file)
 
-    @classmethod
-    def of(cls, rank_file: str) -> PieceIds:
+    @staticmethod
+    @lru_cache(2)
+    def of(rank_file: str) -> PieceIds:
         """One instance for each Python worker, which keeps its pieces."""
-        if rank_file not in cls.loaded:
-            cls.loaded[rank_file] = cls(rank_file)
-        return cls.loaded[rank_file]
+        return PieceIds(rank_file)
 
-    def __missing__(self, piece: str) -> bytes:
+    def ids_of(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = PrefixTable.of(self.vocabulary, data).ids() if whole is None else [whole]
-        packed = np.array(ids, "<i4").tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = packed
-        return packed
+        return np.array(ids, "<i4").tobytes()
 
 
 SPLIT = regex.compile(SPLIT_PATTERN)
