@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.  Nothing else is accepted.
+DIGITS_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 WHOLE_NUMBER_TYPE = "decimal(38,0)"
@@ -63,8 +64,15 @@ def non_blank(c: Column | str) -> Column:
 
 
 def _parse_decimal(c: Column | str, type_name: str) -> Column:
+    """Casting takes time in proportion to the exponent.  A number with an
+    exponent that outweighs its digits is therefore not cast: it is 0, or wider
+    than any decimal."""
     text = strip_white_space(c)
-    return F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast(type_name))
+    exponent = F.regexp_extract(text, r"[eE][+-]?0*([0-9]+)$", 1)
+    outweighs = (F.length(exponent) > 9) | (exponent.try_cast("int") > F.length(text) + 100)
+    vanishes = text.rlike(r"[eE]-|^[^1-9eE]*[eE]")
+    with_exponent = F.when(~outweighs, text.try_cast(type_name)).when(vanishes, F.lit(0).cast(type_name))
+    return F.when(text.rlike(DIGITS_PATTERN), text.try_cast(type_name)).when(text.rlike(PLAIN_NUMBER_PATTERN), with_exponent)
 
 
 def whole_number(c: Column | str) -> Column:

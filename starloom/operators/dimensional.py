@@ -163,6 +163,31 @@ def waiting_orders(
     ).filter(F.col("missing").isNotNull())
 
 
+def as_of(events: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, attribute: str) -> DataFrame:
+    """``events`` with the ``attribute`` of their key as it was ``at`` their
+    date (``<attribute>_then``) and as it is in the newest version
+    (``<attribute>_now``); null before the first version.
+
+    Events and versions of a key are put in one order of dates, where each event
+    takes the version last passed, so no event meets all versions of its key.
+    One task handles a key: add up the events of a hot key by date first."""
+    moments = events.withColumns({"_at": F.col(at), "_event": F.lit(True), "_value": F.lit(None)}).unionByName(
+        versions.select(
+            key, F.col(valid_from).alias("_at"), F.lit(False).alias("_event"), F.col(attribute).alias("_value")
+        ),
+        allowMissingColumns=True,
+    )
+    in_order = Window.partitionBy(key).orderBy("_at", "_event")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passed = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        moments.withColumn(f"{attribute}_then", F.last("_value", ignorenulls=True).over(passed))
+        .withColumn(f"{attribute}_now", F.last("_value", ignorenulls=True).over(whole))
+        .filter("_event")
+        .drop("_at", "_event", "_value")
+    )
+
+
 def sales_report(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each fact with the current customer and product attributes, joined on
     surrogate keys.  Old orders show today's attributes (Type 1)."""

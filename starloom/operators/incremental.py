@@ -62,14 +62,3 @@ def changed_rows(
 def new_rows(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Candidates whose key was never seen in ``existing``."""
     return candidates.join(existing.select(key), key, "left_anti")
-
-
-def rows_to_stage(
-    candidates: DataFrame, staged_history: DataFrame, spec: EntitySpec
-) -> DataFrame:
-    """The versions a staging load appends, given the candidates of this run
-    (already one per key) and every version staged by earlier runs."""
-    if spec.track_changes:
-        current = latest_versions(staged_history, spec)
-        return changed_rows(candidates, current, spec.key, spec.attributes)
-    return new_rows(candidates, staged_history, spec.key)

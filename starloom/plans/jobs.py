@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from starloom.functions import ts_literal
 from starloom.operators.audit import run_summary
 from starloom.operators.dimensional import fact_rows, scd1_merge
-from starloom.operators.incremental import latest_versions, rows_to_stage
+from starloom.operators.incremental import changed_rows, latest_versions, new_rows
 from starloom.operators.quality import VALID_FLAG, clean, quarantine, validate
+from starloom.sources.landed import LandedFeed
 from starloom.sources.tables import (
     BACKLOG_TABLE,
     BATCHES_TABLE,
@@ -144,40 +145,59 @@ def _logged(wh: Warehouse, layer: str, clock: Clock, run_id: str | None, body) -
     return result
 
 
-def raw_batches(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The ingest batches of raw rows: each file with each of its load times."""
-    return raw.select(F.lit(spec.name).alias("entity"), "file_name", "load_timestamp").distinct()
-
-
 def _same_batch(rows: DataFrame, batches: DataFrame):
     return rows["file_name"].eqNullSafe(batches["file_name"]) & rows["load_timestamp"].eqNullSafe(
         batches["load_timestamp"]
     )
 
 
-def unconsumed_batches(wh: Warehouse, spec: EntitySpec, raw: DataFrame, committed: list[str]) -> DataFrame:
-    """The ingest batches of ``raw`` that no committed load of the entity
-    consumed."""
+def ingest_batches(feed: LandedFeed, spec: EntitySpec) -> DataFrame:
+    """The ingest batches of a feed, as loads record them."""
+    return feed.batches.select(F.lit(spec.name).alias("entity"), "file_name", "load_timestamp").distinct()
+
+
+def unconsumed_batches(wh: Warehouse, spec: EntitySpec, feed: LandedFeed, committed: list[str]) -> DataFrame:
+    """The ingest batches that no committed load of the entity consumed.  Reads
+    the feed's ledger and the warehouse's, no raw row."""
     consumed = wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, committed).filter(F.col("entity") == spec.name)
-    found = raw_batches(raw, spec)
+    found = ingest_batches(feed, spec)
     return found.join(consumed, _same_batch(found, consumed), "left_anti")
 
 
 def rows_of_batches(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """The raw rows of some batches.  The earliest load time among them goes
-    to the scan as a plain filter, so older files and row groups are skipped."""
-    earliest = batches.agg(F.min("load_timestamp")).first()[0]
-    recent = F.col("load_timestamp").isNull()
-    if earliest is not None:
-        recent = recent | (F.col("load_timestamp") >= ts_literal(earliest))
+    to the scan as a plain filter, so older files and row groups are skipped;
+    without any batch nothing is scanned."""
+    known = batches.agg(F.count(F.lit(1)), F.min("load_timestamp"), F.count("load_timestamp")).first()
+    if not known[0]:
+        return raw.filter(F.lit(False))
+    recent = F.col("load_timestamp") >= ts_literal(known[1]) if known[2] else F.lit(False)
+    if known[2] < known[0]:
+        recent = recent | F.col("load_timestamp").isNull()
     rows = raw.filter(recent)
     return rows.join(batches, _same_batch(rows, batches), "left_semi")
 
 
+def stage(wh: Warehouse, spec: EntitySpec, candidates: DataFrame, run_id: str) -> None:
+    """Append the versions among ``candidates`` (one per id) that staging
+    lacks, and bring up to date what later loads compare with."""
+    if not spec.track_changes:
+        wh.write_run(new_rows(candidates, wh.staged_order_ids(), spec.key), spec.staging_table, run_id)
+        wh.write_staged_order_ids(wh.read_runs(spec.staging_table, spec.staged_schema, [run_id]), run_id)
+        return
+    newest = wh.staged_versions(spec)
+    counts = Observation()
+    changed = changed_rows(candidates, newest, spec.key, spec.attributes)
+    wh.write_run(changed.observe(counts, F.count(F.lit(1)).alias("staged")), spec.staging_table, run_id)
+    if counts.get.get("staged", 0):
+        written = wh.read_runs(spec.staging_table, spec.staged_schema, [run_id])
+        wh.write_staged_versions(latest_versions(newest.unionByName(written), spec), spec, run_id)
+
+
 def load_staging(
     wh: Warehouse,
     spec: EntitySpec,
-    raw: DataFrame,
+    feed: LandedFeed | DataFrame,
     clock: Clock = system_clock,
     full_rescan: bool = False,
     run_id: str | None = None,
@@ -188,14 +208,17 @@ def load_staging(
 
     The list of batches is written first, under the run's id, and both passes
     over the rows use what was written: files that land meanwhile wait for the
-    next load."""
+    next load.  A feed given as plain rows has its batches looked up in them."""
+    landed = feed if isinstance(feed, LandedFeed) else LandedFeed.without_ledger(feed)
 
     def body(rid: str, start: datetime):
         own = wh.committed_runs((spec.layer_name,))
         wh.write_run(
-            raw_batches(raw, spec) if full_rescan else unconsumed_batches(wh, spec, raw, own), BATCHES_TABLE, rid
+            ingest_batches(landed, spec) if full_rescan else unconsumed_batches(wh, spec, landed, own),
+            BATCHES_TABLE,
+            rid,
         )
-        new = rows_of_batches(raw, wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, [rid]))
+        new = rows_of_batches(landed.rows, wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, [rid]))
         counts = Observation()
         observed = validate(new, spec).observe(
             counts,
@@ -208,9 +231,7 @@ def load_staging(
             rid,
         )
         metrics = counts.get
-        candidates = latest_versions(clean(new, spec), spec)
-        history = wh.read_runs(spec.staging_table, spec.staged_schema, own)
-        wh.write_run(rows_to_stage(candidates, history, spec), spec.staging_table, rid)
+        stage(wh, spec, latest_versions(clean(new, spec), spec), rid)
         return int(metrics.get("valid", 0)), int(metrics.get("rejected", 0))
 
     return _logged(wh, spec.layer_name, clock, run_id, body)
@@ -219,9 +240,7 @@ def load_staging(
 def load_dimension(wh: Warehouse, spec: EntitySpec, run_id: str, now) -> DataFrame:
     """Upsert one dimension from the newest staged version of every id and
     commit the new snapshot; returns the written snapshot."""
-    staged = wh.read_committed(spec.staging_table, spec.staged_schema)
-    source = latest_versions(staged, spec)
-    merged = scd1_merge(wh.dimension(spec), source, spec, ts_literal(now))
+    merged = scd1_merge(wh.dimension(spec), wh.staged_versions(spec), spec, ts_literal(now))
     return wh.write_dimension(merged, spec, run_id)
 
 
@@ -287,7 +306,7 @@ class PipelineRun:
 
 def run_pipeline(
     wh: Warehouse,
-    raw: dict[str, DataFrame],
+    raw: dict[str, LandedFeed | DataFrame],
     clock: Clock = system_clock,
     full_rescan: bool = False,
     after_dimensions: Callable[[], None] | None = None,

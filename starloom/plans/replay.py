@@ -11,14 +11,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from starloom.operators.audit import union_all
-from starloom.operators.dimensional import dimension_join
-from starloom.operators.incremental import latest_per_key
-from starloom.operators.quality import VALID_FLAG, clean, validate
-from starloom.plans.jobs import raw_batches
-from starloom.sources.tables import BATCHES_TABLE, LOG_TABLE, Warehouse
-from starloom.specs import CORE_LAYER, CUSTOMERS, ENTITIES, LOG_SCHEMA, ORDERS, PRODUCTS, EntitySpec
+from starloom.operators.dimensional import as_of, dimension_join, resolve_keys, scd1_merge
+from starloom.operators.incremental import latest_per_key, latest_versions
+from starloom.operators.quality import VALID_FLAG, clean, quarantine, validate
+from starloom.plans.jobs import ingest_batches
+from starloom.sources.landed import LandedFeed
+from starloom.sources.tables import (
+    BACKLOG_TABLE,
+    BATCHES_TABLE,
+    CORE_INPUTS_TABLE,
+    FACT_TABLE,
+    LOG_TABLE,
+    REJECTS_TABLE,
+    Warehouse,
+    newest_table,
+)
+from starloom.specs import (
+    CORE_LAYER,
+    CUSTOMERS,
+    ENTITIES,
+    FACT_SCHEMA,
+    LAYER_ORDER,
+    ORDERS,
+    PRODUCTS,
+    EntitySpec,
+)
 
 
 def load_date() -> Column:
@@ -77,19 +97,70 @@ def arrival_delays(raw: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def attribute_changes(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One row per attribute that differs between two versions of a member
-    staged one after the other."""
-    newest = Window.partitionBy(spec.key, "staged_on").orderBy(*spec.ranking())
+def waiting_by_run(raw: dict[str, DataFrame]) -> DataFrame:
+    """For every run, the staged orders that are not facts after it, by what
+    they lack.  An order waits from its own date until its members have come, so
+    it adds one where a wait begins and takes one away where it ends; running
+    totals over the dates give the counts."""
+    waits = replayed_orders(raw).filter("inserted_on is null or inserted_on > landed_on")
+    alike = waits.groupBy("landed_on", "customer_since", "product_since").agg(F.count(F.lit(1)).alias("orders"))
+    never = F.lit("9999-12-31").cast("date")
+    customer, product = (F.greatest("landed_on", F.coalesce(c, never)) for c in ("customer_since", "product_since"))
+    spans = {
+        "missing_both": (F.col("landed_on"), F.least(customer, product)),
+        "missing_customer": (product, customer),
+        "missing_product": (customer, product),
+    }
+    change = lambda kind, at, sign: F.struct(F.lit(kind).alias("kind"), at.alias("run_date"), (sign * F.col("orders")).alias("orders"))
+    changes = alike.select(
+        F.explode(
+            F.filter(
+                F.array(
+                    *(F.when(a < b, change(kind, a, 1)) for kind, (a, b) in spans.items()),
+                    *(F.when(a < b, change(kind, b, -1)) for kind, (a, b) in spans.items()),
+                ),
+                lambda c: c.isNotNull(),
+            )
+        ).alias("c")
+    ).select("c.*")
+    runs = union_all([rows.select(load_date().alias("run_date")) for rows in raw.values()]).dropna().distinct()
+    by_date = changes.groupBy("run_date").pivot("kind", list(spans)).agg(F.sum("orders"))
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {kind: F.coalesce(F.sum(kind).over(so_far), F.lit(0)).cast("bigint") for kind in spans}
+    return (
+        runs.join(by_date, "run_date", "left")
+        .select("run_date", *(total.alias(kind) for kind, total in totals.items()))
+        .select(
+            "run_date",
+            (F.col("missing_customer") + F.col("missing_product") + F.col("missing_both")).alias("waiting_orders"),
+            "missing_customer",
+            "missing_product",
+            "missing_both",
+        )
+    )
+
+
+def staged_versions(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The versions that the runs stage of a customer or product, each with the
+    date of its run (``staged_on``): the newest of each date that differs from
+    the one staged before."""
+    by_date = Window.partitionBy(spec.key, "staged_on").orderBy(*spec.ranking())
     before = Window.partitionBy(spec.key).orderBy("staged_on")
-    versions = (
+    own = F.struct(*spec.attributes)
+    return (
         clean(raw, spec)
         .withColumn("staged_on", load_date())
-        .withColumn("rank", F.row_number().over(newest))
+        .withColumn("rank", F.row_number().over(by_date))
         .filter("rank = 1")
-        .withColumn("earlier", F.lag(F.struct(*spec.attributes)).over(before))
-        .filter("earlier is not null")
+        .withColumn("earlier", F.lag(own).over(before))
+        .filter(~own.eqNullSafe(F.col("earlier")))
+        .drop("rank")
     )
+
+
+def attribute_changes(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """One row per attribute that differs between two versions of a member
+    staged one after the other."""
     pairs = F.array(
         *(
             F.struct(F.lit(a).alias("attribute"), F.col("earlier")[a].alias("old_value"), F.col(a).alias("new_value"))
@@ -97,7 +168,9 @@ def attribute_changes(raw: DataFrame, spec: EntitySpec) -> DataFrame:
         )
     )
     return (
-        versions.select(F.col(spec.key).alias("natural_id"), "staged_on", F.explode(pairs).alias("change"))
+        staged_versions(raw, spec)
+        .filter("earlier is not null")
+        .select(F.col(spec.key).alias("natural_id"), "staged_on", F.explode(pairs).alias("change"))
         .filter(~F.col("change.old_value").eqNullSafe(F.col("change.new_value")))
         .select(
             F.lit(spec.name.removesuffix("s")).alias("entity"), "natural_id", "change.*", "staged_on"
@@ -105,51 +178,108 @@ def attribute_changes(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def step_id(run_date: Column, layer: Column) -> Column:
+def region_moves(raw: dict[str, DataFrame]) -> DataFrame:
+    """Orders and their amounts by the region that their customer had when the
+    order became a fact and the region that the customer has now.  Orders of one
+    customer and date are added up first, so a customer who orders a lot brings
+    no more rows than others."""
+    booked = replayed_facts(raw).groupBy("customer_id", "inserted_on").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sales_amount").alias("sales_amount")
+    )
+    versions = staged_versions(raw["customers"], CUSTOMERS)
+    then = as_of(booked, versions, "customer_id", "inserted_on", "staged_on", "region")
+    return then.groupBy(F.col("region_then").alias("region_when_inserted"), "region_now").agg(
+        F.sum("orders").alias("orders"), F.sum("sales_amount").cast("decimal(22,2)").alias("sales_amount")
+    )
+
+
+def step_id(run_date: Column, layer: str | Column) -> Column:
     """The id under which a run's load of a layer is logged."""
-    return F.concat_ws("-", F.lit("replay"), run_date, layer)
-
-
-def replay_batches(raw: dict[str, DataFrame]) -> DataFrame:
-    """The ingest batches that the runs consume, each with the ``run_id`` of
-    the staging load that does.  A batch has one load time, so exactly one run
-    finds it new."""
-    return union_all(
-        [
-            raw_batches(raw[e.name], e)
-            .filter("load_timestamp is not null")
-            .withColumn("run_id", step_id(load_date(), F.lit(e.layer_name)))
-            for e in ENTITIES
-        ]
+    return F.concat_ws("-", F.lit("replay"), run_date, F.lit(layer) if isinstance(layer, str) else layer)
+
+
+def replay_runs(wh: Warehouse, feeds: dict[str, LandedFeed], packed: bool = True) -> None:
+    """Fill an empty warehouse with what one daily run per load date would have
+    written: consumed batches, rejected records, staged rows, dimensions, facts,
+    waiting orders and, last, the four log rows of every run.  Each table is
+    written once, for all runs, and the next daily run continues from there.
+    Rows without a load time belong to no run and are left to it."""
+    dated = {name: feed.where(F.col("load_timestamp").isNotNull()) for name, feed in feeds.items()}
+    raw = {name: feed.rows for name, feed in dated.items()}
+    dates = union_all([feed.batches.select(load_date().alias("run_date")) for feed in dated.values()]).distinct()
+    days = sorted(str(r.run_date) for r in dates.collect())
+    if not days:
+        return
+    runs = {layer: [f"replay-{day}-{layer}" for day in days] for layer in LAYER_ORDER}
+    staging_runs = [run for e in ENTITIES for run in runs[e.layer_name]]
+    last = {layer: ids[-1] for layer, ids in runs.items()}
+    flagged = {e.name: validate(raw[e.name], e) for e in ENTITIES}
+    consumed = [ingest_batches(dated[e.name], e).withColumn("run_id", step_id(load_date(), e.layer_name)) for e in ENTITIES]
+    wh.write_runs(union_all(consumed), BATCHES_TABLE, staging_runs)
+    rejected = [
+        quarantine(flagged[e.name].filter(~F.col(VALID_FLAG)), e, load_date().cast("timestamp_ntz")).withColumn(
+            "run_id", step_id(F.to_date("rejected_at"), e.layer_name)
+        )
+        for e in ENTITIES
+    ]
+    wh.write_runs(union_all(rejected), REJECTS_TABLE, staging_runs, packed)
+
+    for e in (CUSTOMERS, PRODUCTS):
+        staged = staged_versions(raw[e.name], e).withColumn("run_id", step_id(F.col("staged_on"), e.layer_name))
+        wh.write_runs(staged.select(*e.staged_schema.fieldNames(), "run_id"), e.staging_table, runs[e.layer_name], packed)
+        written = wh.read_runs(e.staging_table, e.staged_schema, runs[e.layer_name])
+        wh.write_staged_versions(latest_versions(written, e), e, last[e.layer_name])
+        newest = wh.read_runs(newest_table(e), e.staged_schema, [last[e.layer_name]])
+        members = scd1_merge(wh.dimension(e), newest, e, F.lit(days[-1]).cast("timestamp_ntz"))
+        wh.write_dimension(members, e, last[CORE_LAYER])
+
+    # The date of insertion stays beside the staged columns; loads do not read it.
+    orders = replayed_orders(raw).withColumn("run_id", step_id(F.col("landed_on"), ORDERS.layer_name))
+    order_runs, core_runs = runs[ORDERS.layer_name], runs[CORE_LAYER]
+    kept = [*ORDERS.staged_schema.fieldNames(), "inserted_on", "run_id"]
+    wh.write_runs(orders.select(*kept), ORDERS.staging_table, order_runs, packed)
+    with_date = StructType([*ORDERS.staged_schema, StructField("inserted_on", DateType())])
+    staged = wh.read_runs(ORDERS.staging_table, with_date, order_runs)
+    wh.write_staged_order_ids(staged, order_runs[-1])
+    wh.write_run(staged.filter("inserted_on is null").drop("inserted_on"), BACKLOG_TABLE, core_runs[-1])
+    known = staged.filter("inserted_on is not null").drop("load_timestamp")
+    facts = resolve_keys(known, wh.dimension(CUSTOMERS), wh.dimension(PRODUCTS))
+    wh.write_runs(
+        facts.withColumn("load_timestamp", F.col("inserted_on").cast("timestamp_ntz"))
+        .withColumn("run_id", step_id(F.col("inserted_on"), CORE_LAYER))
+        .select(*FACT_SCHEMA.fieldNames(), "run_id"),
+        FACT_TABLE,
+        core_runs,
+        packed,
     )
+    inputs = [*zip(order_runs, core_runs), *zip(core_runs, core_runs[1:])]
+    wh.write_runs(wh.spark.createDataFrame(inputs, "input_run_id string, run_id string"), CORE_INPUTS_TABLE, core_runs)
+
+    inserted = wh.read_runs(FACT_TABLE, FACT_SCHEMA, core_runs)
+    wh.write_runs(run_log(wh, days, flagged, inserted), LOG_TABLE, staging_runs + core_runs, packed)
+    wh.refresh()
 
 
-def replay_log(raw: dict[str, DataFrame]) -> DataFrame:
+def run_log(wh: Warehouse, days: list[str], flagged: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
     """The four log rows of every run, in the columns of the run log.  A run
     has a row for each layer, with 0 where it had nothing to do; its times are
     the start of its date."""
     staging = [
-        validate(raw[e.name], e)
-        .groupBy(load_date().alias("run_date"))
+        flagged[e.name]
+        .groupBy(load_date().alias("run_date"), F.lit(e.layer_name).alias("layer_name"))
         .agg(
             F.count_if(F.col(VALID_FLAG)).alias("rows_processed"), F.count_if(~F.col(VALID_FLAG)).alias("rows_rejected")
         )
-        .withColumn("layer_name", F.lit(e.layer_name))
         for e in ENTITIES
     ]
-    inserted = (
-        replayed_facts(raw)
-        .groupBy(F.col("inserted_on").alias("run_date"))
-        .agg(F.count("*").alias("rows_processed"), F.lit(0).cast("bigint").alias("rows_rejected"))
-        .withColumn("layer_name", F.lit(CORE_LAYER))
+    inserted = facts.groupBy(load_date().alias("run_date"), F.lit(CORE_LAYER).alias("layer_name")).agg(
+        F.count("*").alias("rows_processed"), F.lit(0).cast("bigint").alias("rows_rejected")
     )
-    counted = union_all([*staging, inserted])
-    layers = F.array(*(F.lit(name) for name in (*(e.layer_name for e in ENTITIES), CORE_LAYER)))
-    runs = counted.select("run_date").filter("run_date is not null").distinct()
+    steps = wh.spark.createDataFrame([(day, layer) for day in days for layer in LAYER_ORDER], "day string, layer_name string")
     start = F.col("run_date").cast("timestamp_ntz")
     return (
-        runs.select("run_date", F.explode(layers).alias("layer_name"))
-        .join(counted, ["run_date", "layer_name"], "left")
+        steps.select(F.col("day").cast("date").alias("run_date"), "layer_name")
+        .join(union_all([*staging, inserted]), ["run_date", "layer_name"], "left")
         .select(
             step_id(F.col("run_date"), F.col("layer_name")).alias("run_id"),
             "layer_name",
@@ -161,18 +291,3 @@ def replay_log(raw: dict[str, DataFrame]) -> DataFrame:
             start.alias("end_time"),
         )
     )
-
-
-def append_replay_log(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
-    """Append the log rows of all runs to a warehouse's log in one write and
-    return what the log then holds of them."""
-    wh.write_run(replay_log(raw), LOG_TABLE, "replay")
-    return wh.read_runs(LOG_TABLE, LOG_SCHEMA, ["replay"])
-
-
-def record_replay(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
-    """Write what all runs record, their consumed batches and then their log
-    rows, in one write each, and return the facts that they end with."""
-    wh.write_run(replay_batches(raw), BATCHES_TABLE, "replay")
-    append_replay_log(wh, raw)
-    return replayed_facts(raw)

@@ -9,13 +9,16 @@ commits through the log, dimension snapshots and append-only facts.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from starloom.functions import ts_literal
 from starloom.operators.audit import union_all
+from starloom.operators.compare import differing_rows, side_by_side
 from starloom.operators.dimensional import sales_report, waiting_orders
 from starloom.plans import replay
 from starloom.plans.jobs import (
@@ -26,19 +29,25 @@ from starloom.plans.jobs import (
     run_pipeline,
     system_clock,
 )
+from starloom.plans.model import OneRunStar
 from starloom.plans.queries import SPLIT_TIME, raw_tables
+from starloom.sources.landed import LandedFeed
 from starloom.sources.tables import (
     FACT_TABLE,
     LOG_TABLE,
+    PACKED_TABLE,
     REJECTS_TABLE,
     VERSIONS_TABLE,
     Warehouse,
+    scratch_root,
+    written,
 )
 from starloom.specs import (
     CORE_LAYER,
     CUSTOMERS,
     ENTITIES,
     FACT_SCHEMA,
+    LOG_SCHEMA,
     ORDERS,
     PRODUCTS,
     REJECT_SCHEMA,
@@ -51,17 +60,24 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose by failure drills."""
 
 
-def _split(raw: dict[str, DataFrame], earlier: bool) -> dict[str, DataFrame]:
-    cut = F.lit(SPLIT_TIME.isoformat(sep=" ")).cast("timestamp_ntz")
-    cond = (F.col("load_timestamp") < cut) if earlier else F.lit(True)
-    return {k: v.filter(cond) for k, v in raw.items()}
+def landed_feeds(spark: SparkSession, tables_dir: str) -> dict[str, LandedFeed]:
+    """The landed tables of a folder, with a ledger of their batches that is
+    made once, in the session's scratch folder, for all loads to come."""
+    root = f"{scratch_root(spark)}/landed-batches-{uuid.uuid4().hex}"
+    feeds = {}
+    for name, rows in raw_tables(spark, tables_dir).items():
+        batches = LandedFeed.without_ledger(rows).batches
+        batches.write.parquet(f"{root}/{name}")
+        feeds[name] = LandedFeed(rows, spark.read.schema(batches.schema).parquet(f"{root}/{name}"))
+    return feeds
 
 
-def _only(spark: SparkSession, raw: dict[str, DataFrame], keep: tuple[str, ...]) -> dict[str, DataFrame]:
-    out = {}
-    for e in ENTITIES:
-        out[e.name] = raw[e.name] if e.name in keep else spark.createDataFrame([], e.raw_schema)
-    return out
+def _before_split(feeds: dict[str, LandedFeed]) -> dict[str, LandedFeed]:
+    return {name: feed.where(F.col("load_timestamp") < ts_literal(SPLIT_TIME)) for name, feed in feeds.items()}
+
+
+def _only(feeds: dict[str, LandedFeed], keep: tuple[str, ...]) -> dict[str, LandedFeed]:
+    return {name: feed if name in keep else feed.where(F.lit(False)) for name, feed in feeds.items()}
 
 
 def _one_run(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, PipelineRun]:
@@ -81,18 +97,31 @@ def report_of(wh: Warehouse) -> DataFrame:
 def create_report_view(wh: Warehouse, name: str = "sales_report") -> None:
     """Name the sales report of a loaded warehouse in the session.  The view
     finds the committed facts and dimension snapshots whenever it is read, so
-    it also shows what later runs load."""
+    it also shows what later runs load or pack."""
+    wh.prepare_packing(((FACT_TABLE, FACT_SCHEMA), (LOG_TABLE, LOG_SCHEMA)))
     files = lambda table: f"parquet.`{wh.path(table)}`"
     current = lambda table: (
         f"(SELECT * FROM {files(table)} WHERE run_id = (SELECT max_by(snapshot_run_id, version)"
         f" FROM {files(VERSIONS_TABLE)} WHERE table_name = '{table}'))"
     )
-    committed = f"SELECT run_id FROM {files(LOG_TABLE)} WHERE status = 'SUCCESS' AND layer_name = '{CORE_LAYER}'"
+    committed = " UNION ".join(
+        f"SELECT run_id FROM {files(log)} WHERE status = 'SUCCESS' AND layer_name = '{CORE_LAYER}'"
+        for log in (LOG_TABLE, f"{LOG_TABLE}_packed")
+    )
+    columns = "order_id, customer_key, product_key, order_date, quantity, sales_amount, run_id"
+    packed = f"""SELECT run_id, max_by(folder, version) AS folder FROM {files(PACKED_TABLE)}
+        WHERE table_name = '{FACT_TABLE}' GROUP BY run_id"""
     wh.spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH packed AS ({packed}),
+        facts AS (
+            SELECT {columns} FROM {files(FACT_TABLE)} WHERE run_id NOT IN (SELECT run_id FROM packed)
+            UNION ALL
+            SELECT {columns} FROM {files(FACT_TABLE + "_packed")} LEFT SEMI JOIN packed USING (run_id, folder)
+        )
         SELECT f.order_id, f.order_date, c.customer_id, c.customer_name, c.region,
                p.product_id, p.product_name, p.category, f.quantity, f.sales_amount
-        FROM (SELECT * FROM {files(FACT_TABLE)} WHERE run_id IN ({committed})) f
+        FROM (SELECT * FROM facts WHERE run_id IN ({committed})) f
         JOIN {current(CUSTOMERS.dimension.table)} c ON f.customer_key = c.customer_key
         JOIN {current(PRODUCTS.dimension.table)} p ON f.product_key = p.product_key"""
     )
@@ -183,11 +212,13 @@ def star_integrity_check(spark, tables_dir):
 
 
 # ---- two runs ------------------------------------------------------------------------
-def _two_runs(spark, tables_dir, keep=("customers", "products", "orders")):
-    raw = _only(spark, raw_tables(spark, tables_dir), keep)
+def _two_runs(spark, tables_dir, keep=("customers", "products", "orders"), between=None):
+    feeds = _only(landed_feeds(spark, tables_dir), keep)
     wh = Warehouse.fresh(spark)
-    first = run_pipeline(wh, _split(raw, earlier=True), system_clock)
-    second = run_pipeline(wh, raw, system_clock)
+    first = run_pipeline(wh, _before_split(feeds), system_clock)
+    if between is not None:
+        between(wh)
+    second = run_pipeline(wh, feeds, system_clock)
     return wh, first, second
 
 
@@ -205,11 +236,12 @@ def dim_product_upsert(spark, tables_dir):
 
 
 def surrogate_key_stability(spark, tables_dir):
-    raw = _only(spark, raw_tables(spark, tables_dir), ("customers", "products"))
-    wh = Warehouse.fresh(spark)
-    run_pipeline(wh, _split(raw, earlier=True), system_clock)
-    first = {e.name: wh.current_version(e.dimension.table)[1] for e in (CUSTOMERS, PRODUCTS)}
-    run_pipeline(wh, raw, system_clock)
+    first = {}
+
+    def note_snapshots(wh: Warehouse) -> None:
+        first.update({e.name: wh.current_version(e.dimension.table)[1] for e in (CUSTOMERS, PRODUCTS)})
+
+    wh, _, _ = _two_runs(spark, tables_dir, ("customers", "products"), note_snapshots)
     parts = []
     for label, spec in (("customer", CUSTOMERS), ("product", PRODUCTS)):
         d = spec.dimension
@@ -257,7 +289,7 @@ _RUN_ROW = StructType(
 
 
 def full_rescan_run(spark, tables_dir):
-    raw = raw_tables(spark, tables_dir)
+    raw = landed_feeds(spark, tables_dir)
     wh = Warehouse.fresh(spark)
     runs = [run_pipeline(wh, raw, system_clock, full_rescan=True) for _ in range(2)]
     numbering = spark.createDataFrame(
@@ -283,7 +315,7 @@ def _table_sizes(wh: Warehouse) -> dict[str, int]:
 
 
 def rerun_without_new_files(spark, tables_dir):
-    raw = raw_tables(spark, tables_dir)
+    raw = landed_feeds(spark, tables_dir)
     wh = Warehouse.fresh(spark)
     run_pipeline(wh, raw, system_clock)
     before = _table_sizes(wh)
@@ -300,7 +332,7 @@ def rerun_without_new_files(spark, tables_dir):
 
 
 def failure_and_rerun(spark, tables_dir):
-    raw = raw_tables(spark, tables_dir)
+    raw = landed_feeds(spark, tables_dir)
     wh = Warehouse.fresh(spark)
     for spec in ENTITIES:
         load_staging(wh, spec, raw[spec.name], system_clock)
@@ -318,6 +350,13 @@ def failure_and_rerun(spark, tables_dir):
     )
 
 
+def sales_report_view(spark, tables_dir):
+    """The report read by name after a second run, through a view that was
+    created after the first."""
+    _two_runs(spark, tables_dir, between=create_report_view)
+    return spark.table("sales_report")
+
+
 # ---- replay by load day ------------------------------------------------------------
 def replay_by_load_day(wh: Warehouse, raw: dict[str, DataFrame], clock=system_clock, days: list[date] | None = None) -> list[PipelineRun]:
     """Run the daily load once per load date, oldest first.  Run ``d`` is
@@ -333,20 +372,82 @@ def replay_by_load_day(wh: Warehouse, raw: dict[str, DataFrame], clock=system_cl
     return runs
 
 
+def _replayed(spark, tables_dir, packed: bool = True) -> Warehouse:
+    """A warehouse as one run per load date leaves it."""
+    wh = Warehouse.fresh(spark)
+    replay.replay_runs(wh, landed_feeds(spark, tables_dir), packed)
+    return wh
+
+
 def incremental_daily_runs(spark, tables_dir):
-    """The facts that one run per load date ends with; the batches and log rows
-    of every run go to a new warehouse."""
-    return replay.record_replay(Warehouse.fresh(spark), raw_tables(spark, tables_dir))
+    """The facts that one run per load date ends with, each with the date of
+    the run that inserted it."""
+    return committed_facts(_replayed(spark, tables_dir)).select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_date",
+        "quantity",
+        "sales_amount",
+        F.to_date("load_timestamp").alias("inserted_on"),
+    )
 
 
 def incremental_daily_runs_log(spark, tables_dir):
     """The log rows of one run per load date."""
-    log = replay.append_replay_log(Warehouse.fresh(spark), raw_tables(spark, tables_dir))
-    return log.select(
+    return _replayed(spark, tables_dir).log().select(
         F.to_date("start_time").alias("run_date"), "layer_name", "status", "rows_processed", "rows_rejected"
     )
 
 
+APPENDED = {
+    **{e.staging_table: e.staged_schema for e in ENTITIES},
+    FACT_TABLE: FACT_SCHEMA,
+    REJECTS_TABLE: REJECT_SCHEMA,
+}
+
+
+def compact_run_files(spark, tables_dir):
+    """Rows and files of each appended table before and after its runs are
+    packed."""
+    wh = _replayed(spark, tables_dir, packed=False)
+    rows = []
+    for name, read, pack in [
+        *(
+            (table, lambda t=table: wh.read_committed(t, APPENDED[t]), lambda t=table: wh.compact_table(t, APPENDED[t]))
+            for table in APPENDED
+        ),
+        ("run_log", wh.log, wh.compact_log),
+    ]:
+        before = len(read().inputFiles())
+        pack()
+        rows.append((name, read().count(), before, len(read().inputFiles())))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
+def rebuild_versus_daily_runs(spark, tables_dir):
+    """The facts that a rebuild from all landed rows would add to, remove from
+    or change in a warehouse filled by daily runs."""
+    raw = raw_tables(spark, tables_dir)
+    columns = ["customer_id", "product_id", "order_date", "quantity", "sales_amount"]
+    daily = written(replay.replayed_facts(raw).select("order_id", *columns), "daily-facts")
+    rebuilt = written(OneRunStar.from_raw(raw).facts().select("order_id", *columns), "rebuilt-facts")
+    difference = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return differing_rows(daily, rebuilt, "order_id", columns).select(
+        "order_id", difference.alias("difference"), *side_by_side(columns, "daily", "rebuilt")
+    )
+
+
+def sales_moved_by_region_changes(spark, tables_dir):
+    """Booked orders by their customer's region then and now."""
+    return replay.region_moves(raw_tables(spark, tables_dir))
+
+
+def late_dimension_backlog(spark, tables_dir):
+    """Per daily run, the orders still waiting for a customer or product."""
+    return replay.waiting_by_run(raw_tables(spark, tables_dir))
+
+
 def fact_arrival_delay(spark, tables_dir):
     """How long each order waited for its customer or product."""
     return replay.arrival_delays(raw_tables(spark, tables_dir))

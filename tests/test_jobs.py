@@ -2,29 +2,31 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom.operators.incremental import new_rows
+from starloom.operators.quality import clean
 from starloom.plans.jobs import (
     SteppingClock,
     StepFailed,
     load_core,
+    ingest_batches,
     load_staging,
-    raw_batches,
     rows_of_batches,
     run_pipeline,
+    unconsumed_batches,
 )
-from starloom.plans.replay import arrival_delays, attribute_changes, replay_log, replayed_facts
+from starloom.plans.replay import arrival_delays, attribute_changes, replay_runs, replayed_facts
 from starloom.plans.scenarios import (
     committed_facts,
     create_report_view,
-    incremental_daily_runs,
     integrity_checks,
     replay_by_load_day,
     report_of,
     staged_of,
 )
-from starloom.sources.tables import BATCHES_TABLE, LOG_TABLE, REJECTS_TABLE, Warehouse
-from starloom.specs import BATCH_SCHEMA, CUSTOMERS, ENTITIES, LOG_SCHEMA, ORDERS, PRODUCTS, REJECT_SCHEMA
+from starloom.sources.landed import LandedFeed
+from starloom.sources.tables import BATCHES_TABLE, FACT_TABLE, REJECTS_TABLE, Warehouse
+from starloom.specs import BATCH_SCHEMA, CUSTOMERS, ENTITIES, FACT_SCHEMA, ORDERS, PRODUCTS, REJECT_SCHEMA
 
 D1, D2, D3 = datetime(2024, 1, 1, 5), datetime(2024, 1, 2, 5), datetime(2024, 1, 3, 5)
 
@@ -134,31 +136,96 @@ def test_per_day_runs_match_the_set_based_replay(spark, raw):
     assert int(expected[102][1].quantity) == 1
     dim = {int(r.customer_id): (r.customer_key, r.region) for r in wh.dimension(CUSTOMERS).collect()}
     assert dim[1][1] == "WEST"  # WEST -> NORTH -> WEST
-    logged = [[(r.layer_name, r.rows_processed, r.rows_rejected) for r in run.results] for run in runs]
-    replayed = {}
-    for r in replay_log(raw).collect():
-        replayed.setdefault(r.start_time, set()).add((r.layer_name, r.rows_processed, r.rows_rejected))
-    assert [replayed[day] for day in sorted(replayed)] == [set(rows) for rows in logged]
+    replayed = Warehouse.fresh(spark)
+    replay_runs(replayed, with_ledgers(raw))
+    steps = lambda rows: {(r.layer_name, r.rows_processed, r.rows_rejected) for r in rows}
+    logged = replayed.log().collect()
+    assert [steps(r for r in logged if r.start_time.date() == day) for day in days] == [steps(run.results) for run in runs]
+
+
+def with_ledgers(raw):
+    return {name: LandedFeed.without_ledger(rows) for name, rows in raw.items()}
+
+
+def table_contents(wh):
+    """What a warehouse holds, apart from run ids, reject ids and its clock."""
+    own = {e.name: staged_of(wh, e) for e in ENTITIES}
+    own |= {e.dimension.table: wh.dimension(e).drop("updated_at") for e in (CUSTOMERS, PRODUCTS)}
+    own |= {"facts": committed_facts(wh).drop("load_timestamp"), "batches": wh.read_committed(BATCHES_TABLE, BATCH_SCHEMA)}
+    own["rejects"] = wh.read_committed(REJECTS_TABLE, REJECT_SCHEMA).drop("reject_id", "rejected_at")
+    return {name: sorted(rows.collect(), key=repr) for name, rows in own.items()}
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_a_daily_run_continues_from_replayed_runs(spark, raw, packed):
+    wh, looped = Warehouse.fresh(spark), Warehouse.fresh(spark)
+    replay_runs(wh, with_ledgers(raw), packed)
+    assert len(set(wh.committed_runs())) == 12
+    replay_by_load_day(looped, raw, clock())
+    held, expected = table_contents(wh), table_contents(looped)
+    for name in expected.keys() - {"facts", "dim_customer", "dim_product"}:
+        assert held[name] == expected[name], name
+    assert integrity_checks(wh).filter("violations != 0").count() == 0
+    later = run_pipeline(wh, raw, clock())
+    assert [(r.rows_processed, r.rows_rejected) for r in later.results] == [(0, 0)] * 4
+    assert table_contents(wh) == held
+    # The customer that one order still waits for.
+    late = spark.createDataFrame([("9", "Di", "EAST", "c9.csv", datetime(2024, 1, 9))], CUSTOMERS.raw_schema)
+    run_pipeline(wh, {**raw, "customers": raw["customers"].union(late)}, clock())
+    assert set(_facts(wh)) == {100, 101, 102, 103, 105, 107}
+
+
+def test_packing_runs_changes_no_table_and_leaves_one_file(spark, raw):
+    wh = Warehouse.fresh(spark)
+    replay_by_load_day(wh, raw, clock())
+    create_report_view(wh)
+    held, report, log = table_contents(wh), sorted(report_of(wh).collect()), sorted(wh.log().collect())
+    earlier_reader = committed_facts(wh)
+    for _ in range(2):
+        for e in ENTITIES:
+            wh.compact_table(e.staging_table, e.staged_schema)
+        wh.compact_table(FACT_TABLE, FACT_SCHEMA)
+        wh.compact_log()
+        for rows in (committed_facts(wh), staged_of(wh, ORDERS), wh.log()):
+            assert len(rows.inputFiles()) == 1
+        assert table_contents(wh) == held and sorted(wh.log().collect()) == log
+        assert sorted(spark.table("sales_report").collect()) == sorted(report_of(wh).collect()) == report
+        assert earlier_reader.count() == len(held["facts"])
+    core = wh.committed_runs(("CORE",))
+    assert sum(wh.read_runs(FACT_TABLE, FACT_SCHEMA, [r]).count() for r in core) == len(held["facts"])
+    assert [r.rows_processed for r in run_pipeline(wh, raw, clock()).results] == [0] * 4
+    assert table_contents(wh) == held
+
+
+def test_new_batches_are_found_without_reading_raw_rows(spark, raw, tmp_path):
+    feeds = {}
+    for name, feed in with_ledgers(raw).items():
+        feed.rows.write.parquet(f"{tmp_path}/{name}_raw")
+        feed.batches.write.parquet(f"{tmp_path}/{name}_ledger")
+        feeds[name] = LandedFeed(*(spark.read.parquet(f"{tmp_path}/{name}_{part}") for part in ("raw", "ledger")))
+    wh = Warehouse.fresh(spark)
+    run_pipeline(wh, {name: feed.where(F.col("load_timestamp") < F.lit(D3)) for name, feed in feeds.items()}, clock())
+    new = unconsumed_batches(wh, ORDERS, feeds["orders"], wh.committed_runs((ORDERS.layer_name,)))
+    assert [r.file_name for r in new.collect()] == ["o3.csv"]
+    assert not any("orders_raw" in path for path in new.inputFiles())
+    assert [r.rows_processed for r in run_pipeline(wh, feeds, clock()).results] == [1, 0, 1, 1]
 
 
-def test_replayed_runs_record_their_batches_and_log_rows(spark, raw, tmp_path, monkeypatch):
-    for name, rows in raw.items():
-        rows.write.parquet(f"{tmp_path}/{name}_raw.parquet")
+def test_new_orders_are_found_without_moving_staged_ids(spark, raw):
     wh = Warehouse.fresh(spark)
-    monkeypatch.setattr(Warehouse, "fresh", lambda spark: wh)
-    assert incremental_daily_runs(spark, str(tmp_path)).count() == 5
-    log = {r.run_id: r for r in wh.read_runs(LOG_TABLE, LOG_SCHEMA, ["replay"]).collect()}
-    layers = {"CUSTOMERS_STAGING", "PRODUCTS_STAGING", "ORDERS_STAGING", "CORE"}
-    assert {(r.start_time.date(), r.layer_name) for r in log.values()} == {(d.date(), x) for d in (D1, D2, D3) for x in layers}
-    assert len(log) == 12 and sum(r.rows_processed for r in log.values() if r.layer_name == "CORE") == 5
-    with_run = StructType([*BATCH_SCHEMA, StructField("run_id", StringType())])
-    batches = wh.read_runs(BATCHES_TABLE, with_run, ["replay"]).collect()
-    assert sorted((r.file_name, r.load_timestamp) for r in batches) == [
-        (f"{feed}{n}.csv", day) for feed, days in (("c", 3), ("o", 3), ("p", 2)) for n, day in enumerate((D1, D2, D3)[:days], 1)
-    ]
-    for r in batches:
-        step = log[r.run_id]
-        assert (step.layer_name, step.start_time.date()) == (f"{r.entity.upper()}_STAGING", r.load_timestamp.date())
+    for day in (D1, D3):
+        load_staging(wh, ORDERS, raw["orders"].where(F.col("load_timestamp") <= F.lit(day)), clock())
+    again = Warehouse(spark, wh.root)
+    incoming = clean(raw["orders"], ORDERS).repartition(3)
+    plan = new_rows(incoming, again.staged_order_ids(), "order_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        steps = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the incoming orders are moved, to where the ids lie.
+    assert steps.count("Exchange hashpartitioning(order_id") == 1 and f", {wh.id_buckets})" in steps
+    assert plan.count() == 0
 
 
 def test_report_view_shows_later_runs(spark, raw):
@@ -196,7 +263,7 @@ def test_a_later_file_with_a_known_load_time_is_loaded(spark, raw):
 def test_only_recent_files_are_scanned(spark, raw, tmp_path):
     raw["orders"].write.parquet(f"{tmp_path}/orders")
     landed = spark.read.parquet(f"{tmp_path}/orders")
-    batches = raw_batches(landed, ORDERS).filter(F.col("load_timestamp") > F.lit(D2).cast("timestamp_ntz"))
+    batches = ingest_batches(LandedFeed.without_ledger(landed), ORDERS).filter(F.col("load_timestamp") > F.lit(D2).cast("timestamp_ntz"))
     wh = Warehouse.fresh(spark)
     wh.write_run(batches, BATCHES_TABLE, "a")
     rows = rows_of_batches(landed, wh.read_runs(BATCHES_TABLE, BATCH_SCHEMA, ["a"]))

@@ -16,6 +16,12 @@ NUMBER_CASES = [
     ("1e3", Decimal("1000"), Decimal("1000.00")),
     ("1e1", Decimal("10"), Decimal("10.00")),
     ("12.345", Decimal("12"), Decimal("12.35")),
+    ("12345E-2", Decimal("123"), Decimal("123.45")),
+    ("1e-999999999", Decimal("0"), Decimal("0.00")),
+    ("-1.5e-99999999999999999999", Decimal("0"), Decimal("0.00")),
+    ("0.0e999999999", Decimal("0"), Decimal("0.00")),
+    ("1e999999999", None, None),
+    ("0." + "0" * 300 + "12e302", Decimal("12"), Decimal("12.00")),
     ("-0.004", Decimal("0"), Decimal("0.00")),
     ("9999999999.995", Decimal("10000000000"), None),
     ("1,000", None, None),
