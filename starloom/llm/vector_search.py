@@ -23,7 +23,6 @@ from starloom.llm.storage import store
 CURVE_DIMENSIONS = 8
 CURVE_BITS = 7
 RANGES = 64
-LEAST_RANGE = 256
 CELL_VECTORS = 8192
 CELL_QUERIES = 32768
 
@@ -168,9 +167,10 @@ def nearest_neighbours(
     condition ``is_query`` on its ``id`` holds, its ``k`` nearest other rows by
     Euclidean distance, ties to the smaller id.
 
-    Each curve is cut into up to 64 ranges of equal size, and a query meets
-    the vectors at most ``reach`` ranges away on any of the ``curves``, so what
-    it meets is a share of the rows that does not depend on their number.
+    Each curve is cut into 64 ranges of equal size, and a query meets the
+    vectors at most ``reach`` ranges away on any of the ``curves``, so what it
+    meets is a share of the rows that does not depend on their number.  Only
+    where a range would hold no more than ``k`` vectors are there fewer.
     Scales and limits are fitted to at most ``max_sample`` vectors; every vector
     is indexed.  Equal vectors are searched once, whatever their number.
 
@@ -191,7 +191,7 @@ def nearest_neighbours(
         query_ids.join(distinct.select("vector", "id"), "vector").select("query_id", F.col("id").alias("query")), "queries"
     ).frame
     total, questions = distinct.count(), asked.select("query").distinct().count()
-    ranges = max(1, min(RANGES, total // LEAST_RANGE))
+    ranges = max(1, min(RANGES, total // (k + 1)))
     sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(max_sample).toArrow()
     if not total:
         empty = "query_id bigint, rank int, id bigint, distance double"

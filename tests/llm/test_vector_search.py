@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from starloom.llm.vector_search import LEAST_RANGE, RANGES, hilbert_keys, nearest_neighbours
+from starloom.llm.vector_search import hilbert_keys, nearest_neighbours
 
 RNG = np.random.default_rng(6)
 SCHEMA = "vec_id bigint, embedding array<float>, distance string"
@@ -61,8 +62,7 @@ def test_recall_over_many_rows(spark):
     assert recall(spark, rows) >= 0.9
 
 
-def test_recall_with_all_ranges_in_use(spark):
-    """From 64 ranges on, a query meets the smallest share of the vectors."""
-    count = RANGES * LEAST_RANGE + 1_616
+@pytest.mark.parametrize("count", [2_000, 18_000])
+def test_recall_does_not_depend_on_the_number_of_rows(spark, count):
     rows = [(i, v, None) for i, v in enumerate(RNG.normal(size=(count, 64)).tolist())]
     assert recall(spark, rows) >= 0.9
