@@ -214,12 +214,10 @@ RULES = [
 
 
 LAST_MARK = r"[.:!?]+$"
-#: The holder's name in the sentence that protects it, in normalised text.
-HOLDER = (
-    r"(?s)neither\s+the\s+names?\s+of\s(?:(?!\n ?\n).){1,300}?\s"
-    r"nor\s+the\s+names?\s+of\s+(?:(?:its|their|any|other|the)\s+)*contributors\b"
-)
-ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+#: What stands before and after the holder's name in the sentence that protects it.
+BEFORE_HOLDER, AFTER_HOLDER = "neither the name of", "nor the names of its contributors"
+BEFORE_ANY = r"\bneither\s+the\s+names?\s+of\b"
+AFTER_ANY = r"\bnor\s+the\s+names?\s+of\s+(?:(?:its|their|any|other|the)\s+)*contributors\b"
 
 
 def normalised(text: Column) -> Column:
@@ -227,6 +225,21 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.:!?\n]+", " ")
 
 
+def with_any_holder(text: Column) -> Column:
+    """Normalised text with "the copyright holder" for the name, however long,
+    that a notice protects.  The name ends within its paragraph.
+
+    Signs that normalised text lacks stand for the words around the name and for
+    empty lines meanwhile, so that each name is read once."""
+    marked = text
+    for pattern, sign in ((BEFORE_ANY, "<"), (AFTER_ANY, ">"), (r"\n ?\n", "|")):
+        marked = F.regexp_replace(marked, pattern, sign)
+    marked = F.regexp_replace(marked, r"<[^<>|]++>", "< the copyright holder >")
+    for sign, words in (("<", BEFORE_HOLDER), (">", AFTER_HOLDER), ("|", "\n\n")):
+        marked = F.replace(marked, F.lit(sign), F.lit(words))
+    return F.when(text.rlike(BEFORE_ANY), marked).otherwise(text)
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of normalised text, in order.
 
@@ -289,7 +302,7 @@ def find_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     text = normalised(F.coalesce(F.col(text_column), F.lit("")))
     new = ("license_sentences", "licenses")
     return (
-        docs.withColumn("_found", sentence_ids(F.regexp_replace(text, HOLDER, ANY_HOLDER)))
+        docs.withColumn("_found", sentence_ids(with_any_holder(text)))
         .withColumn("_stated", _stated(F.col("_found")))
         .select(
             *(c for c in docs.columns if c not in new),

@@ -62,6 +62,7 @@ CASES = [
     (BSD_2 + BSD_NAMES, ["BSD-3-Clause"]),
     (BSD_NAMES + BSD_2, ["BSD-2-Clause"]),
     (BSD_2 + BSD_NAMES.replace("the copyright holder", "Google Inc."), ["BSD-3-Clause"]),
+    (BSD_2 + BSD_NAMES.replace("the copyright holder", "the Society " + "of Letters " * 3000), ["BSD-3-Clause"]),
     (BSD_2 + BSD_NAMES.replace("the copyright holder", "Some. Company,\n#    Ltd.") + "# THIS SOFTWARE IS", ["BSD-3-Clause"]),
     (BSD_2 + BSD_NAMES.replace("its contributors", "other contributors"), ["BSD-3-Clause"]),
     (BSD_2 + "\n" + BSD_2 + BSD_NAMES, ["BSD-3-Clause", "BSD-2-Clause"]),
