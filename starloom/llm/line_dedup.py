@@ -115,11 +115,14 @@ def drop_repeated_lines(
     ).frame
     for batch in range(batches):
         runs.add(seen.where(F.pmod("text_key", F.lit(batches)) == batch))
-    dropped = (
-        seen.join(runs.repeated(min_documents), "line")
+    # Spark splits a frequent line or text in a join only if the other side is a plain table.
+    repeated = store(runs.repeated(min_documents), "repeated-lines").frame
+    dropped = store(
+        seen.join(repeated, "line")
         .groupBy(F.col("text_key").alias("_text_key"))
-        .agg(F.collect_set("line").alias("_dropped"))
-    )
+        .agg(F.collect_set("line").alias("_dropped")),
+        "dropped-lines",
+    ).frame
     cleaned = (
         docs.withColumn("_text_key", _text_key(text))
         .join(dropped, "_text_key", "left")
