@@ -6,17 +6,19 @@ the lexicon in one pass; entries inside an exception phrase do not count.  The
 weights found, related to the length of the text, give the score.
 
 The lexicon can be learned from labelled documents: word beginnings that
-toxic documents have and others lack, with the words and pairs of words that
-only the others have as exceptions.
+toxic documents have and others lack, and whole words where harmless ones begin
+alike, with the words and pairs of words that only the others have as exceptions.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -36,7 +38,7 @@ LOOK_ALIKES = {
 }
 FOLDED = str.maketrans(LOOK_ALIKES)
 APART = re.compile(r"[^\w]+|_+")
-SHORTEST_ENTRY, LONGEST_ENTRY = 3, 8
+SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 8
 
 
 def fold(text: str | None) -> str:
@@ -82,10 +84,14 @@ class Lexicon:
                 spared.append((start, end))
             else:
                 longest[start] = (end, weight)
+        spared.sort()
+        begins = [start for start, _ in spared]
+        # How far the exceptions reach that begin up to each place.
+        reach = [-1, *accumulate((end for _, end in spared), max)]
         return [
             (start, end, weight)
             for start, (end, weight) in longest.items()
-            if not any(a <= start and end <= b for a, b in spared)
+            if end > reach[bisect_right(begins, start)]
         ]
 
     def measures(self, text: str | None) -> tuple[float, float]:
@@ -100,13 +106,14 @@ class Lexicon:
         return float(0.5 * (1 + np.tanh(0.5 * (level + total * found + density * dense))))
 
 
-def word_beginnings(folded: str) -> set[str]:
-    """Beginnings of the words, from three to eight letters long."""
-    return {
-        f" {word[:size]}"
-        for word in set(folded.split())
-        for size in range(SHORTEST_ENTRY, min(len(word), LONGEST_ENTRY) + 1)
+def word_parts(folded: str) -> set[str]:
+    """Whole words from three letters on, and their beginnings of three to eight
+    letters."""
+    words = {word for word in folded.split() if len(word) >= SHORTEST_BEGINNING}
+    beginnings = {
+        f" {word[:size]}" for word in words for size in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1)
     }
+    return beginnings | {f" {word} " for word in words}
 
 
 def _counted(parts: Callable[[str], set[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -146,16 +153,17 @@ def _fit_slopes(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
 
 
 def _entries(telling: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """Weights of the shortest telling beginnings.  A beginning grows by a
-    letter as long as nine tenths of its toxic documents have the longer one,
-    so that it does not catch harmless words that begin alike."""
+    """Weights of the shortest telling beginnings, and of telling words without
+    one.  A beginning grows by a letter as long as nine tenths of its toxic
+    documents have the longer one, so that it does not catch harmless words that
+    begin alike."""
     longer: dict[str, str] = {}
     for part, (toxic, _) in telling.items():
-        if toxic > telling.get(longer.get(part[:-1]), (0, 0))[0]:
+        if part[-1] != " " and toxic > telling.get(longer.get(part[:-1]), (0, 0))[0]:
             longer[part[:-1]] = part
     weights = {}
     for part in telling:
-        if any(part[:size] in telling for size in range(SHORTEST_ENTRY + 1, len(part))):
+        if any(part[:size] in telling for size in range(SHORTEST_BEGINNING + 1, len(part))):
             continue
         while part in longer and telling[longer[part]][0] >= 0.9 * telling[part][0]:
             part = longer[part]
@@ -174,8 +182,8 @@ def learn_lexicon(
     """Learn a lexicon from at most ``max_labelled`` labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
-    ``label``, 1 for toxic documents and 0 for others.  An entry is a word
-    beginning that at least ``min_documents`` toxic documents have, if they are
+    ``label``, 1 for toxic documents and 0 for others.  An entry is a word or
+    word beginning that at least ``min_documents`` toxic documents have, if they are
     ``min_share`` of all that have it and four standard deviations above what
     chance would give.  Words, and pairs of words, with an entry become
     exceptions if ``min_documents`` other documents have them and toxic ones no
@@ -188,7 +196,7 @@ def learn_lexicon(
         sample.drop()
         return Lexicon({}, slopes=(20.0 if True in sizes else -20.0, 0.0, 0.0))
     usual = sizes[True] / (sizes[True] + sizes[False])
-    telling = _document_counts(sample.frame, word_beginnings).where(
+    telling = _document_counts(sample.frame, word_parts).where(
         f"""toxic >= {min_documents} and toxic >= {min_share} * (toxic + other)
         and toxic - {usual} * (toxic + other) >= 4 * sqrt({usual * (1 - usual)} * (toxic + other))"""
     )

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -70,6 +71,42 @@ def test_exceptions_and_longest_entries():
     assert lexicon.score("ass") > lexicon.score("ass " + "fine " * 300) > lexicon.score("fine")
 
 
+def plain_hits(lexicon, folded):
+    """Entries outside exceptions, the longest of those that begin together, by
+    looking for each at every place."""
+    at = lambda phrase: [i for i in range(len(folded)) if folded.startswith(phrase, i)]
+    spared = [(i, i + len(e)) for e in lexicon.exceptions for i in at(e)]
+    found = {}
+    for entry in sorted(lexicon.weights.keys() - lexicon.exceptions, key=len):
+        found |= {i: (i, i + len(entry) - 1, lexicon.weights[entry]) for i in at(entry)}
+    return [hit for _, hit in sorted(found.items()) if not any(a <= hit[0] and hit[1] < b for a, b in spared)]
+
+
+def test_hits_equal_a_plain_search():
+    for _ in range(300):
+        phrases = {"".join(RANDOM.choices(" ab", k=RANDOM.randint(1, 5))) for _ in range(12)}
+        entries = set(RANDOM.sample(sorted(phrases), len(phrases) // 2))
+        lexicon = Lexicon({e: float(i) for i, e in enumerate(sorted(entries))}, frozenset(phrases - entries))
+        folded = fold(" ".join("".join(RANDOM.choices("ab", k=RANDOM.randint(1, 4))) for _ in range(20)))
+        assert sorted(lexicon.hits(folded)) == plain_hits(lexicon, folded)
+
+
+def test_long_text_full_of_hits_and_exceptions():
+    lexicon = Lexicon({" grob": 1.0}, frozenset({" grobian "}))
+    start = time.monotonic()
+    assert lexicon.measures("grobian groblix " * 150_000)[0] == pytest.approx(np.log1p(150_000))
+    assert time.monotonic() - start < 20
+
+
+def test_whole_words_tell_where_beginnings_do_not(spark):
+    """Made-up words: the toxic one begins like a harmless one that is as common."""
+    words = {0: "grobianistik", 1: "grobianisch"}
+    rows = [(i, f"{sentence(PLAIN)} {words[i % 2]} {sentence(PLAIN)}", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    lexicon = learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    assert lexicon.score("so grobianisch") >= 0.3 > lexicon.score("so grobianistik")
+
+
 def test_learned_lexicon_finds_unseen_toxic_texts(spark):
     """Insults are made up: a stem with changing ends, sometimes disguised."""
     rows = []
