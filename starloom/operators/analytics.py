@@ -59,7 +59,7 @@ def customer_order_totals(report: DataFrame) -> DataFrame:
 def top_customers_share(report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most report rows and their share."""
     per_customer = report.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    total = report.agg(F.count(F.lit(1))).scalar()
+    total = per_customer.agg(F.sum("orders")).scalar()
     top = per_customer.orderBy(F.col("orders").desc(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("orders").desc(), F.col("customer_id").asc())
     return top.select(
