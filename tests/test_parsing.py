@@ -35,6 +35,10 @@ NUMBER_CASES = [
     ("", None, None),
     (None, None, None),
     ("1" * 39, None, None),
+    ("0" * 50 + "1", Decimal("1"), Decimal("1.00")),
+    ("1\u06632", None, None),
+    ("12\x01", None, None),
+    ("1e2", Decimal("100"), Decimal("100.00")),
 ]
 
 
@@ -64,6 +68,9 @@ DATE_CASES = [
     (" 2024-01-05", None),
     ("2024-01-05 10:00:00", None),
     ("20240812", None),
+    ("2024-1-5 7", None),
+    ("20240-1-05", None),
+    ("2024-01- 5", None),
     ("2024-001-05", None),
     ("TBD", None),
     ("", None),
@@ -92,3 +99,10 @@ def test_dates(spark):
 def test_date_format_class(spark, text, cls):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(date_format_class("t")).first()[0] == cls
+
+
+def test_usual_texts_are_read_without_patterns(spark):
+    text = spark.createDataFrame([("12.50", "2024-01-05")], "n string, d string")
+    for column in (whole_number("n"), money("n"), feed_date("d")):
+        plan = text.select(column)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("cast(") < plan.index("RLIKE")
