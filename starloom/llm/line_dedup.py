@@ -123,9 +123,11 @@ def drop_repeated_lines(
         .agg(F.collect_set("line").alias("_dropped")),
         "dropped-lines",
     ).frame
+    # One form of join at every size: disk use grows with the texts, without a jump
+    # where the lines to drop become too many to broadcast.
     cleaned = (
         docs.withColumn("_text_key", _text_key(text))
-        .join(dropped, "_text_key", "left")
+        .join(dropped.hint("merge"), "_text_key", "left")
         .withColumn("_cleaned", without_lines(text, F.col("_dropped")))
     )
     kept = [

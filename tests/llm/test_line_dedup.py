@@ -55,3 +55,10 @@ def test_runs_merge_by_level_and_count_earlier_batches(spark):
 def test_blank_lines_have_no_hash():
     assert list(line_hashes(None)) == list(line_hashes(" \r")) == [0]
     assert line_hashes("A b\n a B ")[0] == line_hashes("A b\n a B ")[1] != 0
+
+
+def test_texts_are_joined_in_the_same_way_however_few_lines_go(spark):
+    docs = spark.createDataFrame([("Menu\nown",)] * 3, "text string")
+    cleaned = drop_repeated_lines(docs, min_documents=3)
+    assert [tuple(r) for r in cleaned.collect()] == [("", 2, 2)] * 3
+    assert "SortMergeJoin" in cleaned._jdf.queryExecution().executedPlan().toString()
