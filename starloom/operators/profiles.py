@@ -121,18 +121,25 @@ def region_values(customers_raw: DataFrame) -> DataFrame:
 
 
 def resend_conflicts(orders_raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Orders whose valid rows carry two or more distinct value tuples."""
-    values = F.struct(*[F.col(a) for a in spec.attributes])
+    """Orders whose valid rows carry two or more distinct value tuples.
+
+    Rows are shuffled once, by order; two distinct counts side by side would
+    shuffle each row three times.  An order keeps a set of its load times, as
+    many as there are loads."""
+    rows = clean(orders_raw, spec).select("order_id", *spec.attributes, "load_timestamp").repartition("order_id")
+    distinct = rows.groupBy("order_id", *spec.attributes, "load_timestamp").agg(F.lit(1).alias("_row")).drop("_row")
+    per_version = distinct.groupBy("order_id", *spec.attributes).agg(F.collect_set("load_timestamp").alias("_times"))
     return (
-        clean(orders_raw, spec)
-        .groupBy("order_id")
-        .agg(
-            F.count_distinct(values).alias("versions"),
-            F.count_distinct("load_timestamp").alias("loads"),
-            F.min("load_timestamp").alias("first_load_timestamp"),
-            F.max("load_timestamp").alias("last_load_timestamp"),
-        )
+        per_version.groupBy("order_id")
+        .agg(_count().alias("versions"), F.array_distinct(F.flatten(F.collect_list("_times"))).alias("_times"))
         .filter(F.col("versions") >= 2)
+        .select(
+            "order_id",
+            "versions",
+            F.size("_times").cast("bigint").alias("loads"),
+            F.array_min("_times").alias("first_load_timestamp"),
+            F.array_max("_times").alias("last_load_timestamp"),
+        )
     )
 
 

@@ -89,3 +89,8 @@ def test_building_a_report_starts_no_job(spark, small_tables):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_resent_orders_are_shuffled_once(spark, small_tables):
+    plan = plan_of(queries.order_resend_conflicts(spark, small_tables))
+    assert plan.count("Arguments: hashpartitioning(") == 1 and "Expand" not in plan
