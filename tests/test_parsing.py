@@ -4,6 +4,8 @@ from datetime import date
 import pytest
 
 from starloom.functions import feed_date, money, whole_number, date_format_class
+from starloom.operators.quality import clean, validate
+from starloom.specs import ORDERS
 
 
 NUMBER_CASES = [
@@ -106,3 +108,13 @@ def test_usual_texts_are_read_without_patterns(spark):
     for column in (whole_number("n"), money("n"), feed_date("d")):
         plan = text.select(column)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.index("cast(") < plan.index("RLIKE")
+
+
+@pytest.mark.parametrize("judge", [clean, validate])
+def test_typing_orders_leaves_no_method_too_long_to_compile(spark, tmp_path, judge):
+    """The JVM only interprets methods of more than 8000 bytes of code."""
+    spark.createDataFrame([], ORDERS.raw_schema).write.parquet(f"{tmp_path}/orders")
+    rows = judge(spark.read.parquet(f"{tmp_path}/orders"), ORDERS)
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
