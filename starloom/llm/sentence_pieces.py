@@ -15,6 +15,8 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,6 @@ from starloom.llm.recent import Recent
 #: Stands for a space in pieces.
 MARK = "▁"
 CACHED_WORDS = 1 << 18
-_PLACE_BITS = 40
 
 
 class CharacterMap:
@@ -161,14 +162,16 @@ class PieceModel:
         """Packed ids of a normalised string: of all neighbours that form a
         piece, those with the best score join first, the leftmost of equals."""
         order, parts, end = self.order.get, list(word), len(word)
+        # A place in the order and one in the word make one number, small where the word is short.
+        bits = end.bit_length()
+        mask = (1 << bits) - 1
         after, before = list(range(1, end + 1)), list(range(-1, end))
-        queue = []
-        for left in range(end - 1):
-            if (place := order(parts[left] + parts[left + 1])) is not None:
-                queue.append(place << _PLACE_BITS | left)
+        places = map(order, map(add, parts, parts[1:]))
+        queue = [place << bits | left for left, place in enumerate(places) if place is not None]
         heapify(queue)
         while queue:
-            place, left = divmod(heappop(queue), 1 << _PLACE_BITS)
+            best = heappop(queue)
+            place, left = best >> bits, best & mask
             right = after[left]
             # Neighbours that have joined others since then no longer match.
             if not parts[left] or right == end or order(parts[left] + parts[right]) != place:
@@ -178,17 +181,17 @@ class PieceModel:
             after[left] = right = after[right]
             before[right] = left
             if right < end and (place := order(parts[left] + parts[right])) is not None:
-                heappush(queue, place << _PLACE_BITS | left)
+                heappush(queue, place << bits | left)
             earlier = before[left]
             if earlier >= 0 and (place := order(parts[earlier] + parts[left])) is not None:
-                heappush(queue, place << _PLACE_BITS | earlier)
+                heappush(queue, place << bits | earlier)
         found = []
         for part in filter(None, parts):
             if (known := self.ids.get(part)) is not None:
                 found.append(known)
             else:
                 found += map(self.byte_ids.__getitem__, part.encode())
-        return np.array(found, "<i4").tobytes()
+        return pack(f"<{len(found)}i", *found)
 
     def encode(self, text: str) -> tuple[bytes, np.ndarray]:
         """Packed ids of a text and, for each, the source byte it ends before.
