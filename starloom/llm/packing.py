@@ -10,6 +10,7 @@ step needs more than one document at a time or one number per partition.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -55,7 +56,8 @@ class WordTokens:
         for start in range(0, len(words), WORDS_AT_ONCE):
             some = words[start : start + WORDS_AT_ONCE]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(some, found))
+            form = self.dtype.char
+            self.words.update((w, struct.pack(f"<{len(ids)}{form}", *ids)) for w, ids in zip(some, (e.ids for e in found)))
 
     def encode(self, text: str | None) -> bytes:
         data = (text or "").encode()
