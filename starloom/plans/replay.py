@@ -19,6 +19,7 @@ from starloom.operators.incremental import latest_per_key, latest_versions
 from starloom.operators.quality import VALID_FLAG, clean, quarantine, validate
 from starloom.plans.jobs import ingest_batches
 from starloom.sources.landed import LandedFeed
+from starloom.sources.local import local_table
 from starloom.sources.tables import (
     BACKLOG_TABLE,
     BATCHES_TABLE,
@@ -253,7 +254,7 @@ def replay_runs(wh: Warehouse, feeds: dict[str, LandedFeed], packed: bool = True
         packed,
     )
     inputs = [*zip(order_runs, core_runs), *zip(core_runs, core_runs[1:])]
-    wh.write_runs(wh.spark.createDataFrame(inputs, "input_run_id string, run_id string"), CORE_INPUTS_TABLE, core_runs)
+    wh.write_runs(local_table(wh.spark, inputs, "input_run_id string, run_id string"), CORE_INPUTS_TABLE, core_runs)
 
     inserted = wh.read_runs(FACT_TABLE, FACT_SCHEMA, core_runs)
     wh.write_runs(run_log(wh, days, flagged, inserted), LOG_TABLE, staging_runs + core_runs, packed)
@@ -275,7 +276,7 @@ def run_log(wh: Warehouse, days: list[str], flagged: dict[str, DataFrame], facts
     inserted = facts.groupBy(load_date().alias("run_date"), F.lit(CORE_LAYER).alias("layer_name")).agg(
         F.count("*").alias("rows_processed"), F.lit(0).cast("bigint").alias("rows_rejected")
     )
-    steps = wh.spark.createDataFrame([(day, layer) for day in days for layer in LAYER_ORDER], "day string, layer_name string")
+    steps = local_table(wh.spark, [(day, layer) for day in days for layer in LAYER_ORDER], "day string, layer_name string")
     start = F.col("run_date").cast("timestamp_ntz")
     return (
         steps.select(F.col("day").cast("date").alias("run_date"), "layer_name")

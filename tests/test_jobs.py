@@ -1,6 +1,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.operators.incremental import new_rows
@@ -211,6 +212,27 @@ def test_new_batches_are_found_without_reading_raw_rows(spark, raw, tmp_path):
     assert [r.rows_processed for r in run_pipeline(wh, feeds, clock()).results] == [1, 0, 1, 1]
 
 
+def test_a_small_load_starts_no_python_worker_and_writes_nothing_for_feeds_without_new_files(
+    spark, raw, tmp_path, monkeypatch
+):
+    for name, rows in raw.items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+    landed = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in raw}
+    writes, write_parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        writes.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        return write_parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    wh = Warehouse.fresh(spark)
+    run_pipeline(wh, landed, clock())
+    assert writes and not any("ExistingRDD" in plan for _, plan in writes)
+    writes.clear()
+    assert load_staging(wh, CUSTOMERS, landed["customers"], clock()).rows_processed == 0
+    assert [path.split("/")[-2] for path, _ in writes] == [BATCHES_TABLE, "pipeline_log"]
+
+
 def test_new_orders_are_found_without_moving_staged_ids(spark, raw):
     wh = Warehouse.fresh(spark)
     for day in (D1, D3):
