@@ -254,7 +254,8 @@ def replay_runs(wh: Warehouse, feeds: dict[str, LandedFeed], packed: bool = True
         packed,
     )
     inputs = [*zip(order_runs, core_runs), *zip(core_runs, core_runs[1:])]
-    wh.write_runs(local_table(wh.spark, inputs, "input_run_id string, run_id string"), CORE_INPUTS_TABLE, core_runs)
+    consumed_runs = local_table(wh.spark, inputs, "input_run_id string, run_id string").coalesce(1)
+    wh.write_runs(consumed_runs, CORE_INPUTS_TABLE, core_runs)
 
     inserted = wh.read_runs(FACT_TABLE, FACT_SCHEMA, core_runs)
     wh.write_runs(run_log(wh, days, flagged, inserted), LOG_TABLE, staging_runs + core_runs, packed)

@@ -157,6 +157,16 @@ def table_contents(wh):
     return {name: sorted(rows.collect(), key=repr) for name, rows in own.items()}
 
 
+def test_packed_rows_are_written_where_they_were_made(spark):
+    """Packing moves no row to another task: each file has the rows of one."""
+    wh = Warehouse.fresh(spark)
+    rows = spark.range(0, 40, 1, 4).select(F.spark_partition_id().alias("task"), F.lit("a-run").alias("run_id"))
+    wh.write_runs(rows, FACT_TABLE, ["a-run"])
+    written = wh.read_runs(FACT_TABLE, rows.select("task").schema, ["a-run"])
+    per_file = written.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("rows"))
+    assert sorted((r.tasks, r.rows) for r in per_file.collect()) == [(1, 10)] * 4
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_a_daily_run_continues_from_replayed_runs(spark, raw, packed):
     wh, looped = Warehouse.fresh(spark), Warehouse.fresh(spark)
